@@ -93,3 +93,33 @@ def java_tokens(line: str):
     while parts and parts[-1] == "":
         parts.pop()
     return parts
+
+
+def decode_per_byte(data: bytes) -> str:
+    """UTF-8 decoding where every byte outside a well-formed sequence becomes U+FFFD."""
+    out, i = [], 0
+    while i < len(data):
+        for n in (1, 2, 3, 4):
+            try:
+                out.append(data[i:i + n].decode("utf-8"))
+                i += n
+                break
+            except UnicodeDecodeError:
+                continue
+        else:
+            out.append("�")
+            i += 1
+    return "".join(out)
+
+
+def live_cells(rows, as_of=None):
+    """rows: dicts with row_key, family, qualifier, value, version -> {cell: (version, value)}."""
+    best = {}
+    for r in rows:
+        if as_of is not None and r["version"] > as_of:
+            continue
+        key = (r["row_key"], r["family"], r["qualifier"])
+        rank = (r["version"], r["value"] is None, r["value"] or b"")
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, r["value"])
+    return {k: (rank[0], v) for k, (rank, v) in best.items() if v is not None}
