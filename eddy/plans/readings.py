@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.operators import lateness as L
+from eddy.operators import windows as W
+from eddy.operators.prefix import prefix_aggregate
+from eddy.operators.ranking import top_k_per_group
 from eddy.operators.readings import load_readings as _load, rejected_readings as _rejected
 from eddy.sources.tables import read_table
 
@@ -102,3 +105,93 @@ def label_lines(emissions: DataFrame, side_output: DataFrame,
                          F.concat(F.lit(f"{label}> "), F.col("word"), F.lit(" : "),
                                   F.col("cnt").cast("string")).alias("line"))
     return render(emissions, main_label).unionByName(render(side_output, side_label))
+
+
+# Windows and keyed aggregates over readings, whatever their arrival order.
+
+WINDOW_MS = 15_000
+SLIDE_SIZE_MS, SLIDE_EVERY_MS = 300_000, 10_000
+SESSION_GAP_MS = 1_800_000
+
+
+def _exact(c):
+    return F.col(c).cast("decimal(38,0)")
+
+
+def _winner_struct():
+    return F.struct(F.col("cnt").alias("cnt"), F.col("seq").alias("seq"), F.col("ts_ms").alias("ts_ms"))
+
+
+def _unpack_winner(col="w"):
+    return [F.col(f"{col}.cnt").alias("cnt"), F.col(f"{col}.ts_ms").alias("ts_ms"),
+            F.col(f"{col}.seq").alias("winner_seq")]
+
+
+def tumbling_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word and 15 s window: readings, exact sum, minimum and maximum count."""
+    return W.tumbling(readings_of(spark, tables_dir), ["word"], "ts_ms", WINDOW_MS, [
+        F.count(F.lit(1)).alias("n"), F.sum(_exact("cnt")).alias("sum_cnt"),
+        F.min("cnt").alias("min_cnt"), F.max("cnt").alias("max_cnt"),
+    ]).select("word", "window_start", "window_end", "n", "sum_cnt", "min_cnt", "max_cnt")
+
+
+def sliding_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word, exact sum of counts in 5-minute windows sliding every 10 s."""
+    return W.sliding(readings_of(spark, tables_dir), ["word"], "ts_ms", SLIDE_SIZE_MS, SLIDE_EVERY_MS,
+                     [F.count(F.lit(1)).alias("n"), F.sum(_exact("cnt")).alias("s")],
+                     [F.sum("n").alias("n"), F.sum("s").alias("sum_cnt")]) \
+        .select("word", "window_start", "window_end", "n", "sum_cnt")
+
+
+def sliding_window_min_by(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word and sliding 5-minute window, the reading with the smallest count."""
+    return W.sliding(readings_of(spark, tables_dir), ["word"], "ts_ms", SLIDE_SIZE_MS, SLIDE_EVERY_MS,
+                     [F.min(_winner_struct()).alias("w"), F.count(F.lit(1)).alias("n")],
+                     [F.min("w").alias("w"), F.sum("n").alias("n_readings")]) \
+        .select("word", "window_start", *_unpack_winner(), "n_readings")
+
+
+def session_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word, sessions with a 30-minute gap: extent, readings and exact sum."""
+    return W.sessions(readings_of(spark, tables_dir), ["word"], "ts_ms", SESSION_GAP_MS,
+                      [F.count(F.lit(1)).alias("n"), F.sum(_exact("cnt")).alias("s")],
+                      [F.sum("n").alias("n"), F.sum("s").alias("sum_cnt")]) \
+        .select("word", "session_start", "session_end", "n", "sum_cnt")
+
+
+def session_window_min_by(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word and 30-minute-gap session, the reading with the smallest count."""
+    return W.sessions(readings_of(spark, tables_dir), ["word"], "ts_ms", SESSION_GAP_MS,
+                      [F.min(_winner_struct()).alias("w"), F.count(F.lit(1)).alias("n")],
+                      [F.min("w").alias("w"), F.sum("n").alias("n_readings")]) \
+        .select("word", "session_start", *_unpack_winner(), "n_readings")
+
+
+def reading_count_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final totals of the rolling reduce that keeps the word and adds the counts."""
+    return readings_of(spark, tables_dir).groupBy("word").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(_exact("cnt")).alias("total"))
+
+
+def reading_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running exact sum of counts per word after every reading, in seq order."""
+    out = prefix_aggregate(readings_of(spark, tables_dir), _exact("cnt"), "sum", ["seq"],
+                           partition_by=["word"], out="running", inclusive=True)
+    return out.select("seq", "word", "running")
+
+
+def approx_reading_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per word, median and 99th percentile of counts with rank error at most n / accuracy."""
+    q = F.percentile_approx("cnt", [0.5, 0.99], accuracy)
+    return (readings_of(spark, tables_dir).groupBy("word")
+            .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+            .select("word", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p99")))
+
+
+def hourly_top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words with the most readings per event-time hour, ties by word."""
+    counts = (readings_of(spark, tables_dir).where(F.col("ts").isNotNull())
+              .groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "word")
+              .agg(F.count(F.lit(1)).alias("n")))
+    return top_k_per_group(counts, ["hour_start"], [F.col("n").desc(), F.col("word").asc()], k) \
+        .select("hour_start", "rank", "word", "n")
