@@ -180,11 +180,20 @@ def reading_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("seq", "word", "running")
 
 
-def approx_reading_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Per word, median and 99th percentile of counts with rank error at most n / accuracy."""
-    q = F.percentile_approx("cnt", [0.5, 0.99], accuracy)
+def approx_reading_quantiles(spark: SparkSession, tables_dir: str, k: int = 4000) -> DataFrame:
+    """Per word, median and 99th percentile of counts from a KLL sketch of the BIGINT counts.
+
+    The sketch keeps exact 64-bit values (a double-based sketch would round
+    counts above 2**53 to values that never occur) and is merged map-side, so
+    a hot word is summarised before the shuffle. With ``k = 4000`` the rank
+    error is about 0.1% of the word's readings, and words with at most ``k``
+    readings are answered exactly.
+    """
+    sketch = F.kll_sketch_agg_bigint("cnt", k)
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.array(F.lit(0.5), F.lit(0.99)))
     return (readings_of(spark, tables_dir).groupBy("word")
-            .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+            .agg(F.count(F.lit(1)).alias("n"), sketch.alias("sketch"))
+            .select("word", "n", quantiles.alias("q"))
             .select("word", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p99")))
 
 
@@ -195,3 +204,141 @@ def hourly_top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
               .agg(F.count(F.lit(1)).alias("n")))
     return top_k_per_group(counts, ["hour_start"], [F.col("n").desc(), F.col("word").asc()], k) \
         .select("hour_start", "rank", "word", "n")
+
+
+# Reference SQL (DuckDB) over the raw ``reading_lines`` table.
+
+_PARSED_SQL = """
+WITH split AS (
+  SELECT seq, line, regexp_replace(line, ',+$', '') AS kept FROM reading_lines),
+fields AS (
+  SELECT seq, line,
+         CASE WHEN kept = '' THEN 0 ELSE len(string_split(kept, ',')) END AS n,
+         string_split(kept, ',') AS f FROM split),
+typed AS (
+  SELECT seq, line, n, f[1] AS word,
+         CASE WHEN n >= 3 AND regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS cnt,
+         CASE WHEN n >= 3 AND regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS BIGINT) END AS ts_ms
+  FROM fields),
+parsed AS (
+  SELECT *, CASE WHEN n < 3 THEN 'missing_field' WHEN cnt IS NULL THEN 'bad_count'
+                 WHEN ts_ms IS NULL THEN 'bad_timestamp' END AS reason FROM typed)
+"""
+
+_READINGS_SQL = _PARSED_SQL + """,
+readings AS (SELECT seq, word, cnt, ts_ms FROM parsed WHERE reason IS NULL),
+classified AS (
+  SELECT *, ts_ms - (((ts_ms % 15000) + 15000) % 15000) AS window_start,
+         max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+  FROM readings),
+status AS (
+  SELECT *, max_before - 3000 AS watermark,
+         CASE WHEN max_before IS NULL OR max_before - 3000 < window_start + 14999 THEN 'on_time'
+              WHEN max_before - 3000 < window_start + 14999 + 30000 THEN 'late'
+              ELSE 'too_late' END AS status
+  FROM classified)
+"""
+
+LOAD_READINGS_SQL = _PARSED_SQL + """
+SELECT seq, word, cnt, ts_ms, make_timestamp(ts_ms * 1000) AS ts FROM parsed WHERE reason IS NULL
+"""
+
+REJECTED_READINGS_SQL = _PARSED_SQL + """
+SELECT seq, line, reason FROM parsed WHERE reason IS NOT NULL
+"""
+
+READING_LATENESS_SQL = _READINGS_SQL + """
+SELECT seq, word, ts_ms, window_start, watermark, status FROM status
+"""
+
+LATE_SIDE_OUTPUT_SQL = _READINGS_SQL + """
+SELECT seq, word, cnt, ts_ms FROM status WHERE status = 'too_late'
+"""
+
+LATENESS_SUMMARY_SQL = _READINGS_SQL + """
+SELECT word, count(*) FILTER (WHERE status = 'on_time') AS n_on_time,
+       count(*) FILTER (WHERE status = 'late') AS n_late,
+       count(*) FILTER (WHERE status = 'too_late') AS n_too_late
+FROM status GROUP BY word
+"""
+
+DELAY_HISTOGRAM_SQL = _READINGS_SQL + """
+SELECT floor((max_before - ts_ms) / 1000)::BIGINT AS bucket_s, count(*) AS n
+FROM status WHERE max_before IS NOT NULL GROUP BY 1
+"""
+
+WINDOW_MIN_BY_SQL = _READINGS_SQL + """
+SELECT word, window_start, min({'c': cnt, 's': seq, 't': ts_ms}).c AS cnt,
+       min({'c': cnt, 's': seq, 't': ts_ms}).t AS ts_ms, min({'c': cnt, 's': seq, 't': ts_ms}).s AS winner_seq,
+       count(*) AS n_readings
+FROM classified GROUP BY word, window_start
+"""
+
+STREAM_WINDOW_MIN_BY_SQL = _READINGS_SQL + """,
+accepted AS (SELECT * FROM status WHERE status <> 'too_late'),
+reach AS (SELECT seq, greatest(coalesce(max_before, ts_ms), ts_ms) AS m FROM status),
+on_time AS (
+  SELECT word, window_start, min({'c': cnt, 's': seq, 't': ts_ms}) AS w
+  FROM accepted WHERE status = 'on_time' GROUP BY word, window_start),
+closing AS (
+  SELECT o.word, o.window_start, o.w,
+         (SELECT min(r.seq) FROM reach r WHERE r.m >= o.window_start + 14999 + 3000) AS emitted_after
+  FROM on_time o),
+running AS (
+  SELECT *, min({'c': cnt, 's': seq, 't': ts_ms}) OVER (
+      PARTITION BY word, window_start ORDER BY seq
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS w
+  FROM accepted)
+SELECT word, window_start, 'on_time' AS kind, w.c AS cnt, w.t AS ts_ms, w.s AS winner_seq, emitted_after
+FROM closing
+UNION ALL
+SELECT word, window_start, 'late', w.c, w.t, w.s, seq FROM running WHERE status = 'late'
+"""
+
+TUMBLING_WINDOW_STATS_SQL = _READINGS_SQL + """
+SELECT word, window_start, window_start + 15000 AS window_end, count(*) AS n,
+       sum(cnt::HUGEINT) AS sum_cnt, min(cnt) AS min_cnt, max(cnt) AS max_cnt
+FROM classified GROUP BY word, window_start
+"""
+
+SLIDING_WINDOW_SUM_SQL = _READINGS_SQL + """,
+spread AS (
+  SELECT word, cnt, ts_ms - (((ts_ms % 10000) + 10000) % 10000) - k * 10000 AS window_start
+  FROM readings, range(30) AS t(k))
+SELECT word, window_start, window_start + 300000 AS window_end, count(*) AS n, sum(cnt::HUGEINT) AS sum_cnt
+FROM spread GROUP BY word, window_start
+"""
+
+SESSION_WINDOW_STATS_SQL = _READINGS_SQL + """,
+ordered AS (
+  SELECT *, CASE WHEN lag(ts_ms) OVER (PARTITION BY word ORDER BY ts_ms, seq) IS NULL
+                   OR ts_ms - lag(ts_ms) OVER (PARTITION BY word ORDER BY ts_ms, seq) > 1800000
+                 THEN 1 ELSE 0 END AS starts
+  FROM readings),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY word ORDER BY ts_ms, seq
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM ordered)
+SELECT word, min(ts_ms) AS session_start, max(ts_ms) + 1800000 AS session_end, count(*) AS n,
+       sum(cnt::HUGEINT) AS sum_cnt
+FROM numbered GROUP BY word, session
+"""
+
+READING_COUNT_TOTALS_SQL = _READINGS_SQL + """
+SELECT word, count(*) AS n, sum(cnt::HUGEINT) AS total FROM readings GROUP BY word
+"""
+
+READING_RUNNING_SUM_SQL = _READINGS_SQL + """
+SELECT seq, word, sum(cnt::HUGEINT) OVER (PARTITION BY word ORDER BY seq
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+FROM readings
+"""
+
+HOURLY_TOP_WORDS_SQL = _READINGS_SQL + """,
+counts AS (
+  SELECT date_trunc('hour', make_timestamp(ts_ms * 1000)) AS hour_start, word, count(*) AS n
+  FROM readings GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY n DESC, word) AS rank FROM counts)
+SELECT hour_start, rank::INTEGER AS rank, word, n FROM ranked WHERE rank <= 10
+"""

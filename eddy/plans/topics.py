@@ -123,3 +123,38 @@ def topic_counts_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = F.coalesce(newest, F.lit(0)) + 1
     cells = U.upsert_cells(numbered, base_version=0)
     return cells.withColumn("version", F.col("version") + base)
+
+
+# Reference SQL (DuckDB) for the queries that need no UTF-8 decoding.
+
+TOPIC_PARTITION_STATS_SQL = """
+SELECT "partition", count(*) AS n_messages, min("offset") AS min_offset, max("offset") AS max_offset,
+       count(*) FILTER (WHERE value IS NULL) AS n_tombstones,
+       count(*) FILTER (WHERE key IS NULL) AS n_null_key,
+       min("timestamp") AS min_ts, max("timestamp") AS max_ts
+FROM topic_messages GROUP BY "partition"
+"""
+
+TOPIC_KEY_COUNTS_SQL = """
+SELECT key, count(*) AS n_messages, count(*) FILTER (WHERE value IS NULL) AS n_tombstones,
+       count(DISTINCT "partition") AS n_partitions
+FROM topic_messages GROUP BY key
+"""
+
+TOPIC_COMPACTED_VIEW_SQL = """
+WITH latest AS (
+  SELECT "partition", key, max("offset") AS "offset" FROM topic_messages
+  WHERE key IS NOT NULL GROUP BY "partition", key)
+SELECT m."partition", m.key, m."offset", m.value, m."timestamp"
+FROM topic_messages m JOIN latest l
+  ON m."partition" = l."partition" AND m.key = l.key AND m."offset" = l."offset"
+WHERE m.value IS NOT NULL
+"""
+
+TOPIC_DUPLICATE_VALUES_SQL = """
+WITH firsts AS (
+  SELECT "partition", "offset",
+         min("offset") OVER (PARTITION BY "partition", key, value) AS first_offset
+  FROM topic_messages WHERE value IS NOT NULL)
+SELECT "partition", "offset", first_offset FROM firsts WHERE "offset" > first_offset
+"""

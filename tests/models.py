@@ -123,3 +123,25 @@ def live_cells(rows, as_of=None):
         if key not in best or rank > best[key][0]:
             best[key] = (rank, r["value"])
     return {k: (rank[0], v) for k, (rank, v) in best.items() if v is not None}
+
+
+def body_lines(body: bytes):
+    """Lines of a landed file body, per the line-splitting rule."""
+    if len(body) == 0:
+        return []
+    text = decode_per_byte(body)
+    if text.endswith("\n"):
+        text = text[:-1]
+    return [s[:-1] if s.endswith("\r") else s for s in text.split("\n")]
+
+
+def sessions(points, gap):
+    """points: sorted list of times -> list of (start, end_exclusive, n)."""
+    out = []
+    for t in points:
+        if out and t - out[-1][1] <= gap:
+            out[-1][1] = t
+            out[-1][2] += 1
+        else:
+            out.append([t, t, 1])
+    return [(s, e + gap, n) for s, e, n in out]
