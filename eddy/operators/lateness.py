@@ -177,13 +177,15 @@ class StepResult:
 
 
 def window_min_step(classified: DataFrame, state: DataFrame | None,
-                    params: LatenessParams = DEFAULT_PARAMS, final: bool = True) -> StepResult:
+                    params: LatenessParams = DEFAULT_PARAMS, final: bool = True,
+                    prior_max: int | None = None) -> StepResult:
     """Windowed minimum with revisions for one batch of classified readings.
 
     ``classified`` comes from :func:`classify` (with the prior batches' maximum
     passed as ``prior_max``); ``state`` is the previous batch's state or None.
     With ``final`` the input is bounded and every still-pending window emits
-    with a null ``emitted_after``.
+    with a null ``emitted_after``. ``prior_max`` is the largest event time of
+    earlier batches; it keeps the state of a batch without readings.
     """
     accepted = classified.where(F.col("status") != TOO_LATE)
     if state is None:
@@ -228,7 +230,8 @@ def window_min_step(classified: DataFrame, state: DataFrame | None,
     side = late_side_output(classified)
 
     # State for the next batch: windows that can still accept readings.
-    overall_max = classified.agg(F.max(F.greatest("max_before", "ts_ms"))).scalar()
+    overall_max = F.coalesce(classified.agg(F.max(F.greatest("max_before", "ts_ms"))).scalar(),
+                             F.lit(prior_max).cast("bigint"))
     still_pending = pending.where(F.col("closing_seq").isNull()).select(
         "word", "window_start", F.lit(True).alias("still_pending"))
     best = running.groupBy("word", "window_start").agg(F.min("cand").alias("cand"))
