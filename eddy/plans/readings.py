@@ -16,6 +16,7 @@ from eddy.operators import windows as W
 from eddy.operators.prefix import prefix_aggregate
 from eddy.operators.ranking import top_k_per_group
 from eddy.operators.readings import load_readings as _load, rejected_readings as _rejected
+from eddy.operators.reduce import Reducer, add_counts, fold_in_order
 from eddy.sources.tables import read_table
 
 
@@ -197,6 +198,12 @@ def approx_reading_quantiles(spark: SparkSession, tables_dir: str, k: int = 4000
             .select("word", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p99")))
 
 
+def custom_reduce(spark: SparkSession, tables_dir: str, reducer: Reducer = add_counts,
+                  value_schema: str = "cnt decimal(38,0)") -> DataFrame:
+    """Fold each word's readings in seq order with a two-record reducer (default: add the counts)."""
+    return fold_in_order(readings_of(spark, tables_dir), reducer, "word", "seq", value_schema)
+
+
 def hourly_top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` words with the most readings per event-time hour, ties by word."""
     counts = (readings_of(spark, tables_dir).where(F.col("ts").isNotNull())
