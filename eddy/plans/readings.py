@@ -17,6 +17,7 @@ from eddy.operators.prefix import prefix_aggregate
 from eddy.operators.ranking import top_k_per_group
 from eddy.operators.readings import load_readings as _load, rejected_readings as _rejected
 from eddy.operators.reduce import Reducer, add_counts, fold_in_order
+from eddy.session import materialize
 from eddy.sources.tables import read_table
 
 
@@ -63,7 +64,7 @@ def window_min_by(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_window_min_by(spark: SparkSession, tables_dir: str,
                          params: L.LatenessParams = L.DEFAULT_PARAMS) -> DataFrame:
     """All emissions of the windowed minimum over the whole feed, end-of-input flush included."""
-    classified = L.classify(readings_of(spark, tables_dir), params)
+    classified = materialize(L.classify(readings_of(spark, tables_dir), params))
     return L.window_min_step(classified, None, params, final=True).emissions
 
 
@@ -93,7 +94,7 @@ def upsert_emissions(emissions: DataFrame) -> DataFrame:
 
 def labelled_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The job's two outputs as labelled text lines (``count> w : 3``, ``outputTag> w : 3``)."""
-    classified = L.classify(readings_of(spark, tables_dir))
+    classified = materialize(L.classify(readings_of(spark, tables_dir)))
     step = L.window_min_step(classified, None, final=True)
     return label_lines(step.emissions, step.side_output)
 

@@ -71,3 +71,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run's outputs."""
     return os.path.join(shared_dir(spark), "eddy-runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where a plan reads one intermediate result several times: the
+    result is computed once, and its lineage is cut, so a lost executor
+    re-reads the checkpoint instead of recomputing from the raw scan.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -34,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eddy.operators import lateness as L
 from eddy.operators.readings import load_readings, rejected_readings
 from eddy.plans.readings import label_lines, upsert_emissions
+from eddy.session import materialize
 
 FLUSH_BATCH = 1 << 62
 
@@ -70,7 +71,7 @@ class WindowMinJob:
         try:
             prior_max, state = self._state_of(self._previous_batch(batch_id))
             readings = load_readings(lines)
-            classified = L.classify(readings, self.params, prior_max=prior_max)
+            classified = materialize(L.classify(readings, self.params, prior_max=prior_max))
             step = L.window_min_step(classified, state, self.params, final=False, prior_max=prior_max)
             self._write(step.emissions, "main", batch_id)
             self._write(step.side_output, "side", batch_id)
