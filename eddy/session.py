@@ -17,7 +17,10 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
+# Settings fixed when the SparkContext starts; they only apply to new sessions.
+_STATIC = {"spark.ui.enabled", "spark.ui.showConsoleProgress"}
 
 
 def build_session(master: str | None = None, app_name: str = "eddy",
@@ -41,9 +44,8 @@ def build_session(master: str | None = None, app_name: str = "eddy",
 def apply_conf(spark: SparkSession) -> None:
     """Apply the runtime-settable defaults to an existing session."""
     for key, value in DEFAULT_CONF.items():
-        if key == "spark.ui.enabled":
-            continue
-        spark.conf.set(key, value)
+        if key not in _STATIC:
+            spark.conf.set(key, value)
 
 
 def shared_dir(spark: SparkSession) -> str:
