@@ -10,9 +10,11 @@ window inside each block gives the aggregate over earlier rows of the block;
 one summary row per block is aggregated the same way one level up, and joined
 back. With the default two levels of 20 bits the top level spans at most 2**24
 distinct values of a 64-bit key, so every window runs over a bounded group.
-The summary tables shrink by the block size at each level; they are joined on
-``(partition, block)``, the partitioning the window already produced, so the
-large side is not shuffled again.
+The summary tables shrink by the block size at each level. Each is a
+map-side combined aggregate of the level below (Spark prunes the window from
+that branch), and they are joined back on ``(partition, block)``, the
+partitioning the window already produced, so the large side is not shuffled
+again.
 """
 
 from __future__ import annotations

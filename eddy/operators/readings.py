@@ -5,27 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.functions.readings import millis_to_timestamp, parse_reading
-
-
-def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Attach the parsed struct ``__reading`` to each line (one parse serves both outputs)."""
-    return lines.withColumn("__reading", parse_reading(F.col(line_col)))
+from eddy.functions.readings import millis_to_timestamp, reading_fields
 
 
 def load_readings(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Accepted lines as ``seq, word, cnt, ts_ms, ts``; repeated lines stay separate readings."""
-    parsed = parse_lines(lines, line_col)
-    return (parsed.where(F.col("__reading.reason").isNull())
-            .select("seq",
-                    F.col("__reading.word").alias("word"),
-                    F.col("__reading.cnt").alias("cnt"),
-                    F.col("__reading.ts_ms").alias("ts_ms"),
-                    millis_to_timestamp(F.col("__reading.ts_ms")).alias("ts")))
+    f = reading_fields(F.col(line_col))
+    return (lines.where(f["accepted"])
+            .select("seq", f["word"].alias("word"), f["cnt"].alias("cnt"), f["ts_ms"].alias("ts_ms"),
+                    millis_to_timestamp(f["ts_ms"]).alias("ts")))
 
 
 def rejected_readings(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines that do not parse, as ``seq, line, reason`` (first failing check)."""
-    parsed = parse_lines(lines, line_col)
-    return (parsed.where(F.col("__reading.reason").isNotNull())
-            .select("seq", F.col(line_col).alias("line"), F.col("__reading.reason").alias("reason")))
+    f = reading_fields(F.col(line_col))
+    return (lines.where(~f["accepted"])
+            .select("seq", F.col(line_col).alias("line"), f["reason"].alias("reason")))

@@ -5,8 +5,9 @@ value columns; it is the one piece of per-record Python in the library, since
 the folding logic is the caller's. It must be associative (it need not be
 commutative): records are folded in order inside blocks of consecutive
 ``order`` values, then the block results are folded in block order, level by
-level. Each fold runs over a bounded group in ``applyInPandas``, so a hot
-key is spread over many tasks instead of one.
+level. Each level sorts ``(key, block)`` runs within hash partitions and
+folds them in one ``mapInPandas`` pass, so a hot key is spread over many
+tasks instead of one.
 
 On streams, :func:`fold_stream` keeps the folded record of every key in the
 state store (``applyInPandasWithState``) and emits it after each micro-batch.
@@ -48,7 +49,11 @@ def fold_in_order(df: DataFrame, reducer: Reducer, key: str, order: str, value_s
     """``key`` plus the folded value columns, one row per key.
 
     ``order`` must be integral and unique per key. ``value_schema`` names the
-    value columns and the types of the folded record.
+    value columns and the types of the folded record. Each level hash-
+    partitions rows by ``(key, block)``, sorts them within partitions and folds
+    every run of one ``(key, block)`` in a single pass over the partition's
+    Arrow batches, so the Python cost is the reducer calls, not one call per
+    group.
     """
     values = _schema(value_schema)
     names = [f.name for f in values.fields]
@@ -56,20 +61,45 @@ def fold_in_order(df: DataFrame, reducer: Reducer, key: str, order: str, value_s
     out_schema = f"{key} {key_type}, __pos bigint, " + ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in values.fields)
 
-    def fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("__pos", kind="stable")
-        acc = _fold(pdf, reducer, names)
-        row = {key: [pdf[key].iloc[0]], "__pos": [int(pdf["__pos"].iloc[0])]}
-        row.update({n: pd.Series([acc[n]], dtype=object) for n in names})
-        return pd.DataFrame(row)
+    def fold_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        open_run = False
+        run_key = run_block = acc = None
+        out: list[tuple] = []
+        for pdf in batches:
+            keys, blocks = pdf[key].tolist(), pdf["__blk"].tolist()
+            cols = [pdf[n].tolist() for n in names]
+            for i in range(len(keys)):
+                rec = {n: cols[j][i] for j, n in enumerate(names)}
+                if open_run and keys[i] == run_key and blocks[i] == run_block:
+                    acc = reducer(acc, rec)
+                    continue
+                if open_run:
+                    out.append((run_key, run_block, acc))
+                open_run, run_key, run_block, acc = True, keys[i], blocks[i], rec
+            if out:
+                yield _runs_frame(out, key, names)
+                out = []
+        if open_run:
+            yield _runs_frame([(run_key, run_block, acc)], key, names)
+
+    def level(current: DataFrame, block: F.Column) -> DataFrame:
+        staged = (current.withColumn("__blk", block)
+                  .repartition(key, "__blk")
+                  .sortWithinPartitions(key, "__blk", "__pos"))
+        return staged.mapInPandas(fold_runs, out_schema)
 
     current = df.select(key, F.col(order).cast("bigint").alias("__pos"), *names)
     for _ in range(levels):
-        blocks = current.withColumn("__blk", F.shiftright(F.col("__pos"), block_bits))
-        current = blocks.groupBy(key, "__blk").applyInPandas(
-            lambda pdf: fold_group(pdf.drop(columns="__blk")), out_schema) \
-            .withColumn("__pos", F.shiftright(F.col("__pos"), block_bits))
-    return current.groupBy(key).applyInPandas(fold_group, out_schema).drop("__pos")
+        current = level(current, F.shiftright(F.col("__pos"), block_bits))
+    return level(current, F.lit(0).cast("bigint")).drop("__pos")
+
+
+def _runs_frame(runs: list[tuple], key: str, names: list[str]) -> pd.DataFrame:
+    frame = {key: pd.Series([r[0] for r in runs], dtype=object),
+             "__pos": pd.Series([r[1] for r in runs], dtype="int64")}
+    for n in names:
+        frame[n] = pd.Series([r[2][n] for r in runs], dtype=object)
+    return pd.DataFrame(frame)
 
 
 def fold_stream(stream: DataFrame, reducer: Reducer, key: str, order: str,

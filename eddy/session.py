@@ -76,11 +76,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Used where a plan reads one intermediate result several times: the
-    result is computed once, and its lineage is cut, so a lost executor
-    re-reads the checkpoint instead of recomputing from the raw scan.
+    result is computed once (an eager ``checkpoint()`` would compute it twice,
+    once to count and once to save), and the lineage is cut, so a lost
+    executor re-reads the written files instead of recomputing from the raw
+    scan. Each call writes to a new folder of its own.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, "materialized")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
