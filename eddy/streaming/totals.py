@@ -122,3 +122,50 @@ def totals_text(totals: DataFrame, style: str = "colon") -> DataFrame:
 def write_text(lines: DataFrame, path: str) -> None:
     """Write one text line per row (a ``value`` column) under ``path``."""
     lines.write.mode("overwrite").text(path)
+
+
+def compacted_view_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """Latest value per (partition, key) of a topic; tombstones delete the key."""
+    return KeyedTable(spark, f"{out_dir}/compacted", ["partition", "key"], ["value", "timestamp"],
+                      order_cols=["offset"], order_before_batch=True)
+
+
+def start_compacted_view(messages: DataFrame, out_dir: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Keep the compacted view of a topic as an upsert table keyed by partition and key.
+
+    Each micro-batch is reduced to its newest message per key; the table keeps
+    the message with the largest offset across batches, and a null value
+    (tombstone) removes the key.
+    """
+    spark = messages.sparkSession
+    table = compacted_view_table(spark, out_dir)
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        newest = F.max(F.struct(F.col("offset").alias("offset"), F.col("value").alias("value"),
+                                F.col("timestamp").alias("timestamp"))).alias("m")
+        latest = (df.where(F.col("key").isNotNull()).groupBy("partition", "key").agg(newest)
+                  .select("partition", "key", "m.offset", "m.value", "m.timestamp",
+                          F.col("m.value").isNull().alias("tombstone")))
+        table.upsert(latest, batch_id, deleted="tombstone")
+
+    return _start(messages, sink, checkpoint, available_now, mode="append")
+
+
+def start_cell_writer(updates: DataFrame, store, checkpoint: str, available_now: bool = True,
+                      **upsert_options) -> StreamingQuery:
+    """Write each micro-batch of ``(seq, word, cnt)`` tuples into a cell store exactly once.
+
+    Batch ``n`` is appended as store batch ``n + 1`` (batch 0 is the initial
+    table); a replayed batch rewrites its own files only, and write errors
+    fail the query instead of being dropped.
+    """
+    from eddy.operators.upserts import upsert_cells
+
+    return _start(updates, lambda df, batch_id: store.append(upsert_cells(df, **upsert_options), batch_id + 1),
+                  checkpoint, available_now, mode="append")
+
+
+def value_counts_text(counts: DataFrame) -> DataFrame:
+    """Render ``value, cnt`` rows as ``(value,cnt)`` lines."""
+    return totals_text(counts.withColumnRenamed("value", "word"), style="tuple")

@@ -118,3 +118,34 @@ def test_reading_totals_and_latest_counts_streams(spark, odd_dir, scratch):
         _sorted(reading_jobs.reading_count_totals(spark, odd_dir))
     latest = T.latest_counts_table(spark, out).read().select("word", "cnt", "seq")
     assert _sorted(latest) == _sorted(cell_jobs.word_count_upsert_table(spark, odd_dir))
+
+
+def test_compacted_view_stream(spark, odd_dir, scratch):
+    msgs = read_table(spark, odd_dir, "topic_messages")
+    drop = os.path.join(scratch, "drop")
+    for chunk in _drop_chunks(msgs, "offset", 3):
+        chunk.coalesce(1).write.mode("append").parquet(drop)
+    out = os.path.join(scratch, "out")
+    T.start_compacted_view(streams.table_drops(spark, drop, "topic_messages", 1), out,
+                           os.path.join(scratch, "ckpt")).awaitTermination()
+    got = T.compacted_view_table(spark, out).read().select("partition", "key", "offset", "value", "timestamp")
+    assert _sorted(got) == _sorted(topic_jobs.topic_compacted_view(spark, odd_dir))
+
+
+def test_cell_writer_stream(spark, odd_dir, scratch):
+    from eddy.operators.cells import range_value_counts
+    from eddy.sources.cellstore import CellStore
+
+    store = CellStore(spark, os.path.join(scratch, "cells"), files_per_write=2)
+    store.create(read_table(spark, odd_dir, "cells"))
+    updates = read_table(spark, odd_dir, "count_updates")
+    drop = os.path.join(scratch, "drop")
+    for chunk in _drop_chunks(updates, "seq", 3):
+        chunk.coalesce(1).write.mode("append").parquet(drop)
+    ckpt = os.path.join(scratch, "ckpt")
+    T.start_cell_writer(streams.table_drops(spark, drop, "count_updates", 1), store, ckpt).awaitTermination()
+    T.start_cell_writer(streams.table_drops(spark, drop, "count_updates", 1), store, ckpt).awaitTermination()
+    got = range_value_counts(store.read(), "cf", "key", "1001", "1006")
+    assert _sorted(got) == _sorted(cell_jobs.upsert_and_range_counts(spark, odd_dir))
+    lines = T.value_counts_text(got).collect()
+    assert all(r.value.startswith("(") and r.value.endswith(")") for r in lines)
