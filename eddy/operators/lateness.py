@@ -256,3 +256,14 @@ def window_min_by(readings: DataFrame, size_ms: int = 15_000) -> DataFrame:
             .select("word", "window_start", F.col("w.cnt").alias("cnt"),
                     F.col("w.ts_ms").alias("ts_ms"), F.col("w.seq").alias("winner_seq"),
                     "n_readings"))
+
+
+def watermark_progress(readings: DataFrame, params: LatenessParams = DEFAULT_PARAMS) -> DataFrame:
+    """The readings after which the watermark advances: ``seq, ts_ms, watermark``.
+
+    A reading advances the watermark when its event time exceeds every earlier
+    one; the new watermark is its ``ts_ms`` minus the disorder bound.
+    """
+    df = with_max_before(readings)
+    return (df.where(F.col("max_before").isNull() | (F.col("ts_ms") > F.col("max_before")))
+            .select("seq", "ts_ms", (F.col("ts_ms") - F.lit(params.disorder_ms)).alias("watermark")))

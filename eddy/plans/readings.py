@@ -51,6 +51,11 @@ def lateness_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.lateness_summary(L.classify(readings_of(spark, tables_dir)))
 
 
+def watermark_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings at which the 3 s bounded-disorder watermark advances, with its new value."""
+    return L.watermark_progress(readings_of(spark, tables_dir))
+
+
 def delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histogram of how far each reading trails the largest earlier event time."""
     return L.delay_histogram(readings_of(spark, tables_dir))
@@ -342,6 +347,11 @@ SELECT seq, word, sum(cnt::HUGEINT) OVER (PARTITION BY word ORDER BY seq
 FROM readings
 """
 
+WATERMARK_PROGRESS_SQL = _READINGS_SQL + """
+SELECT seq, ts_ms, ts_ms - 3000 AS watermark FROM classified
+WHERE max_before IS NULL OR ts_ms > max_before
+"""
+
 HOURLY_TOP_WORDS_SQL = _READINGS_SQL + """,
 counts AS (
   SELECT date_trunc('hour', make_timestamp(ts_ms * 1000)) AS hour_start, word, count(*) AS n

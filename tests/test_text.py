@@ -204,3 +204,17 @@ def test_reading_windows_min_by_and_quantiles(spark, request, which):
         for q, v in ((0.5, r.p50), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_flat_map_matches_builtin_tokens(spark):
+    from eddy.operators.flat_map import flat_map
+
+    df = spark.createDataFrame([(i, s) for i, (s, _) in enumerate(LINES)], "id bigint, line string")
+
+    def split_tokens(rec):
+        for pos, tok in enumerate(models.java_tokens(rec["line"])):
+            yield {"id": rec["id"], "pos": pos, "token": tok}
+
+    got = sorted(tuple(r) for r in flat_map(df, split_tokens, "id bigint, pos int, token string").collect())
+    want = sorted((i, p, t) for i, (_, toks) in enumerate(LINES) for p, t in enumerate(toks))
+    assert got == want
