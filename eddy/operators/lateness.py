@@ -161,8 +161,11 @@ def _closing_seq(classified: DataFrame, window_starts: DataFrame,
     queries = window_starts.select((-F.col("window_start")).alias("key"), F.lit(1).alias("kind"),
                                    F.lit(None).cast("bigint").alias("val"),
                                    F.col("window_start").alias("start"))
+    # Both sides hold at most one row per window start, so the table grows with
+    # the time span, not the row count: one level of 2**24 ms blocks (about
+    # 4.7 hours) leaves a top level of span / 4.7 h rows.
     looked_up = prefix_aggregate(advancing.unionByName(queries), "val", "min",
-                                 ["key", "kind"], out="closing_seq")
+                                 ["key", "kind"], out="closing_seq", block_bits=24, levels=1)
     return looked_up.where(F.col("kind") == 1).select(
         F.col("start").alias("window_start"), "closing_seq")
 

@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eddy.session import materialize
+
 _AGGREGATES = {"max": F.max, "min": F.min, "sum": F.sum}
 
 
@@ -55,6 +57,10 @@ def _exclusive(df: DataFrame, parts: list[str], order: list[str], value: str, ho
     df = df.withColumn(inside, agg(value).over(frame))
 
     summary = df.groupBy(*parts, block).agg(agg(value).alias(block_value))
+    if depth == 0 and levels > 1:
+        # One row per block, read by every level above: written once, so the
+        # input is not scanned and aggregated again for each of them.
+        summary = materialize(summary)
     summary = _exclusive(summary, parts, [block], block_value, how, before,
                          block_bits, levels - 1, depth + 1)
     summary = summary.select(*parts, block, before)
