@@ -169,3 +169,38 @@ def start_cell_writer(updates: DataFrame, store, checkpoint: str, available_now:
 def value_counts_text(counts: DataFrame) -> DataFrame:
     """Render ``value, cnt`` rows as ``(value,cnt)`` lines."""
     return totals_text(counts.withColumnRenamed("value", "word"), style="tuple")
+
+
+def running_counts(token_stream: DataFrame, order_cols: list[str]) -> DataFrame:
+    """Step-by-step counts on a stream: after every token, that token's count so far.
+
+    Tokens of one micro-batch are numbered in ``order_cols`` order per word,
+    continuing from the count kept in the state store for that word, so the
+    output equals the batch form however the input is cut into micro-batches
+    (provided later batches come later in ``order_cols``).
+    """
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    fields = ", ".join(f"{c} {token_stream.schema[c].dataType.simpleString()}" for c in order_cols)
+    out_schema = f"{fields}, word string, cnt bigint"
+
+    def step(keys, batches, state):
+        pdf = pd.concat(list(batches)).sort_values(order_cols, kind="stable")
+        start = state.get[0] if state.exists else 0
+        pdf = pdf.assign(word=keys[0], cnt=range(start + 1, start + 1 + len(pdf)))
+        state.update((start + len(pdf),))
+        yield pdf[[*order_cols, "word", "cnt"]]
+
+    return (token_stream.withColumnRenamed("token", "word")
+            .select(*order_cols, "word").groupBy("word")
+            .applyInPandasWithState(step, out_schema, "n bigint", "append", GroupStateTimeout.NoTimeout))
+
+
+def start_running_counts(token_stream: DataFrame, order_cols: list[str], out_dir: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Write the step-by-step counts of each micro-batch to ``out_dir/running/batch=<id>``."""
+    use_rocksdb_state(token_stream.sparkSession)
+    counts = running_counts(token_stream, order_cols)
+    return _start(counts, lambda df, batch_id: df.write.mode("overwrite").parquet(
+        f"{out_dir}/running/batch={batch_id}"), checkpoint, available_now, mode="append")

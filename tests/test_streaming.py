@@ -149,3 +149,18 @@ def test_cell_writer_stream(spark, odd_dir, scratch):
     assert _sorted(got) == _sorted(cell_jobs.upsert_and_range_counts(spark, odd_dir))
     lines = T.value_counts_text(got).collect()
     assert all(r.value.startswith("(") and r.value.endswith(")") for r in lines)
+
+
+def test_running_counts_stream(spark, tiny_dir, scratch):
+    from eddy.operators.text import file_lines, line_tokens
+
+    files = read_table(spark, tiny_dir, "line_files")
+    drop = os.path.join(scratch, "drop")
+    for chunk in _drop_chunks(files, "file_id", 3):
+        chunk.coalesce(1).write.mode("append").parquet(drop)
+    stream = streams.table_drops(spark, drop, "line_files", 1)
+    toks = line_tokens(file_lines(stream), keep=["file_id", "line_no"])
+    out = os.path.join(scratch, "out")
+    T.start_running_counts(toks, ["file_id", "line_no", "pos"], out, os.path.join(scratch, "ckpt")).awaitTermination()
+    got = spark.read.parquet(os.path.join(out, "running")).select("file_id", "line_no", "pos", "word", "cnt")
+    assert _sorted(got) == _sorted(file_jobs.running_sum(spark, tiny_dir))
