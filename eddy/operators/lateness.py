@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddy.operators.prefix import prefix_aggregate
@@ -196,15 +196,19 @@ def window_min_step(classified: DataFrame, state: DataFrame | None,
 
     # Late readings emit the running winner of their window: earlier state
     # first, then accepted readings of this batch in seq order.
-    batch_rows = accepted.select("word", "window_start", F.lit(1).alias("src"), "seq",
-                                 "status", _winner().alias("cand"))
-    state_rows = state.select("word", "window_start", F.lit(0).alias("src"),
-                              F.col("winner_seq").alias("seq"), F.lit(None).cast("string").alias("status"),
+    # The carried winner sorts first: its seq comes from an earlier batch. The
+    # running minimum is block-wise, so a hot word's window is split by seq.
+    # A window only takes readings for size + allowance + disorder of event
+    # time, so its seq span is bounded by that much arrival: one block level
+    # leaves a small top level.
+    batch_rows = accepted.select("word", "window_start", "seq", "status", _winner().alias("cand"))
+    state_rows = state.select("word", "window_start", F.col("winner_seq").alias("seq"),
+                              F.lit(None).cast("string").alias("status"),
                               F.struct(F.col("cnt").alias("cnt"), F.col("winner_seq").alias("seq"),
                                        F.col("ts_ms").alias("ts_ms")).alias("cand"))
-    group = Window.partitionBy("word", "window_start").orderBy("src", "seq") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = batch_rows.unionByName(state_rows).withColumn("best", F.min("cand").over(group))
+    running = prefix_aggregate(batch_rows.unionByName(state_rows), "cand", "min", ["seq"],
+                               partition_by=["word", "window_start"], out="best", inclusive=True,
+                               levels=1)
     late = running.where(F.col("status") == LATE).select(
         "word", "window_start", F.lit(LATE).alias("kind"),
         F.col("best.cnt").alias("cnt"), F.col("best.ts_ms").alias("ts_ms"),
