@@ -138,6 +138,18 @@ SELECT DISTINCT seq, word, cnt,
 FROM count_updates
 """
 
+CELL_UPSERT_SQL = """
+WITH updates AS (SELECT DISTINCT seq, word, cnt FROM count_updates),
+slotted AS (
+  SELECT *, (['1001', '1002', '1003', '1004', '1005'])[
+              (('0x' || substr(md5(CAST(seq AS VARCHAR)), 1, 8))::UBIGINT % 5)::INTEGER + 1] AS row_key,
+         1772496000000 + seq AS version
+  FROM updates)
+SELECT row_key, 'cf' AS family, 'key' AS qualifier, encode(word) AS value, version FROM slotted
+UNION ALL
+SELECT row_key, 'cf', 'count', unhex(lpad(printf('%x', cnt), 16, '0')), version FROM slotted
+"""
+
 WORD_COUNT_UPSERT_TABLE_SQL = """
 SELECT word, arg_max(cnt, seq) AS cnt, max(seq) AS seq FROM count_updates GROUP BY word
 """

@@ -157,3 +157,65 @@ def test_cell_store_append_replay_and_compact(spark, odd_dir, scratch):
     assert store.compact() == 2
     assert store.read().where(F.col("value").isNull()).count() == 0
     assert sorted(map(tuple, C.live_cells(store.read()).collect())) == before
+
+
+def _cell_rows(spark, folder):
+    rows = [r.asDict() for r in read_table(spark, folder, "cells").collect()]
+    return [{**r, "value": None if r["value"] is None else bytes(r["value"])} for r in rows]
+
+
+@pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
+def test_column_and_range_views_match_model(spark, request, which):
+    folder = request.getfixturevalue(which)
+    live = models.live_cells(_cell_rows(spark, folder))
+    want_col = {rk: models.decode_per_byte(v) for (rk, f, q), (_, v) in live.items() if f == "cf" and q == "key"}
+    got_col = {r.row_key: r.value_text for r in jobs.cell_column_select(spark, folder).collect()}
+    assert got_col == want_col
+    want_rng = {(rk, f, q): ver for (rk, f, q), (ver, _) in live.items()
+                if b"1001" <= rk.encode() < b"1006"}
+    got_rng = {(r.row_key, r.family, r.qualifier): r.version for r in jobs.row_key_range(spark, folder).collect()}
+    assert got_rng == want_rng
+
+
+@pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
+def test_upsert_and_range_counts_match_model(spark, request, which):
+    import hashlib
+
+    folder = request.getfixturevalue(which)
+    rows = _cell_rows(spark, folder)
+    updates = {r.seq: (r.word, r.cnt) for r in read_table(spark, folder, "count_updates").collect()}
+    slots = ["1001", "1002", "1003", "1004", "1005"]
+    for seq, (word, cnt) in updates.items():
+        slot = slots[int(hashlib.md5(str(seq).encode()).hexdigest()[:8], 16) % 5]
+        version = 1772496000000 + seq
+        rows.append({"row_key": slot, "family": "cf", "qualifier": "key", "value": word.encode(), "version": version})
+        rows.append({"row_key": slot, "family": "cf", "qualifier": "count",
+                     "value": cnt.to_bytes(8, "big", signed=True), "version": version})
+    want = {}
+    for (rk, f, q), (_, v) in models.live_cells(rows).items():
+        if f == "cf" and q == "key" and b"1001" <= rk.encode() < b"1006":
+            text = models.decode_per_byte(v)
+            want[text] = want.get(text, 0) + 1
+    assert _counts(jobs.upsert_and_range_counts(spark, folder)) == want
+    written = {(r.qualifier, r.version): (r.row_key, bytes(r.value)) for r in jobs.cell_upsert(spark, folder).collect()}
+    assert len(written) == 2 * len(updates)
+    assert_same(jobs.cell_upsert(spark, folder), jobs.CELL_UPSERT_SQL, folder)
+
+
+def test_topic_counts_to_cells_round_trip(spark, tiny_dir):
+    from eddy.functions.codec import be8_to_long
+    from eddy.functions.slots import DEFAULT_SLOTS
+    from eddy.plans import topics
+
+    cells = topics.topic_counts_to_cells(spark, tiny_dir)
+    newest = read_table(spark, tiny_dir, "cells").agg(F.max("version")).collect()[0][0]
+    updates = topics.topic_word_count_updates(spark, tiny_dir)
+    assert cells.count() == 2 * updates.count()
+    assert cells.agg(F.min("version")).collect()[0][0] > newest
+    assert {r.row_key for r in cells.select("row_key").distinct().collect()} <= set(DEFAULT_SLOTS)
+    per_version = (cells.groupBy("version")
+                   .agg(F.max(F.when(F.col("qualifier") == "key", F.col("value").cast("string"))).alias("word"),
+                        F.max(F.when(F.col("qualifier") == "count", be8_to_long(F.col("value")))).alias("cnt")))
+    got = sorted((r.word, r.cnt) for r in per_version.collect())
+    want = sorted((r.word, r.cnt) for r in updates.collect())
+    assert got == want

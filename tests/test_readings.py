@@ -124,3 +124,11 @@ def test_delay_histogram_law(spark, tiny_dir):
         b = (m["max_before"] - m["ts_ms"]) // 1000
         expected[b] = expected.get(b, 0) + 1
     assert {r.bucket_s: r.n for r in hist.collect()} == expected
+
+
+def test_labelled_lines_match_model(spark, tiny_dir):
+    _, rows = _model_input(spark, tiny_dir)
+    main = [f"count> {e[0]} : {e[3]}" for e in models.window_min_emissions(rows)]
+    side = [f"outputTag> {m['word']} : {m['cnt']}" for m in models.lateness(rows) if m["status"] == "too_late"]
+    got = [(r.label, r.line) for r in jobs.labelled_output(spark, tiny_dir).collect()]
+    assert sorted(got) == sorted([("count", x) for x in main] + [("outputTag", x) for x in side])
