@@ -2,7 +2,8 @@
 
 Layout::
 
-    root/batch=<id>/part-*.parquet
+    root/batch=<id>/part-*.parquet          upserts of micro-batch <id>
+    root/_base/upto=<id>/part-*.parquet     merged table of all batches up to <id>
 
 Each micro-batch writes its upserts to its own folder in overwrite mode, so a
 replayed batch (after a failure between the write and the checkpoint commit)
@@ -55,16 +56,34 @@ class KeyedTable:
         except AnalysisException:
             return None
 
-    def read(self) -> DataFrame:
-        """The current table: newest row per key, deleted keys removed."""
+    def _base(self) -> tuple[int | None, DataFrame | None]:
+        try:
+            bases = self.spark.read.parquet(f"{self.root}/_base")
+        except AnalysisException:
+            return None, None
+        upto = bases.agg(F.max("upto")).first()[0]
+        base = bases.where(F.col("upto") == upto).withColumnRenamed("upto", "batch")
+        return upto, base
+
+    def _current_rows(self) -> DataFrame:
+        upto, base = self._base()
         deltas = self._deltas()
-        if deltas is None:
+        if deltas is None and base is None:
             raise RuntimeError(f"no upserts written under {self.root}")
+        if upto is not None and deltas is not None:
+            deltas = deltas.where(F.col("batch") > upto)
+        if base is None:
+            return deltas
+        cols = base.columns
+        return base if deltas is None else base.unionByName(deltas.select(*cols))
+
+    def read(self) -> DataFrame:
+        """The current table: newest row per key, deleted keys removed."""
         order = [F.col(c) for c in self.order_cols]
         batch = [F.col("batch").alias("__batch")]
         leading = [*order, *batch] if self.order_before_batch else [*batch, *order]
         rank = F.struct(*leading, F.col(DELETED), *[F.col(c) for c in self.value_cols])
-        newest = deltas.groupBy(*self.key_cols).agg(F.max(rank).alias("__row"))
+        newest = self._current_rows().groupBy(*self.key_cols).agg(F.max(rank).alias("__row"))
         return (newest.where(~F.col(f"__row.{DELETED}"))
                 .select(*self.key_cols, *[F.col(f"__row.{c}").alias(c)
                                           for c in [*self.order_cols, *self.value_cols]]))
@@ -75,3 +94,14 @@ class KeyedTable:
         if deltas is None:
             return []
         return sorted(r[0] for r in deltas.select("batch").distinct().collect())
+
+    def compact(self) -> int | None:
+        """Write the merged table of all batches so far as a base; returns the last batch it covers."""
+        deltas = self._deltas()
+        if deltas is None:
+            return None
+        upto = deltas.agg(F.max("batch")).first()[0]
+        merged = self.read().withColumn(DELETED, F.lit(False))
+        (merged.select(*self.key_cols, *self.order_cols, *self.value_cols, DELETED)
+         .write.mode("overwrite").parquet(f"{self.root}/_base/upto={upto}"))
+        return upto

@@ -164,3 +164,19 @@ def test_running_counts_stream(spark, tiny_dir, scratch):
     T.start_running_counts(toks, ["file_id", "line_no", "pos"], out, os.path.join(scratch, "ckpt")).awaitTermination()
     got = spark.read.parquet(os.path.join(out, "running")).select("file_id", "line_no", "pos", "word", "cnt")
     assert _sorted(got) == _sorted(file_jobs.running_sum(spark, tiny_dir))
+
+
+def test_keyed_table_compaction(spark, scratch):
+    from eddy.streaming.tables import KeyedTable
+
+    table = KeyedTable(spark, os.path.join(scratch, "t"), ["k"], ["v"])
+    rows = "k string, v bigint, gone boolean"
+    table.upsert(spark.createDataFrame([("a", 1, False), ("b", 2, False), ("c", 3, False)], rows), 0, "gone")
+    table.upsert(spark.createDataFrame([("a", 10, False), ("c", None, True)], rows), 1, "gone")
+    before = _sorted(table.read())
+    assert before == [("a", 10), ("b", 2)]
+    assert table.compact() == 1
+    assert _sorted(table.read()) == before
+    table.upsert(spark.createDataFrame([("b", 20, False), ("c", 30, False)], rows), 2, "gone")
+    table.upsert(spark.createDataFrame([("b", 20, False), ("c", 30, False)], rows), 2, "gone")  # replay
+    assert _sorted(table.read()) == [("a", 10), ("b", 20), ("c", 30)]
