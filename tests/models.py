@@ -1,4 +1,4 @@
-"""Record-by-record reference models in plain Python, used as brute-force checks.
+"""Record-by-record models in plain Python, used as brute-force checks.
 
 They process rows one at a time in arrival order, exactly as the rules read,
 and are only meant for the small test tables.
