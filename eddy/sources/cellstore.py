@@ -9,8 +9,9 @@ Readers use the newest marked generation. Appends write their batch folder in
 overwrite mode, so replaying a batch id rewrites the same files and adds
 nothing new. Compaction writes the whole next generation and marks it last,
 so readers switch from the old table to the compacted one in one step.
-Cells are range-partitioned and sorted by row key when written, so Parquet
-row-group statistics let range and prefix scans skip most of the files.
+Cells are range-partitioned and sorted by (row key, family, qualifier,
+version) when written, so Parquet row-group statistics let range and prefix
+scans skip most of the files, and one hot row never lands in a single file.
 
 A single writer is assumed: appends and compaction must not run concurrently.
 """
@@ -47,9 +48,13 @@ class CellStore:
 
     def _write(self, cells: DataFrame, path: str) -> None:
         n = self.files_per_write or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # Ranges over the whole cell key and version: files stay ordered by row
+        # key for range pruning, and a row written over and over is split
+        # across several writers instead of one.
+        order = [*CELL_COLUMNS[:3], "version"]
         (cells.select(*CELL_COLUMNS)
-         .repartitionByRange(n, "row_key")
-         .sortWithinPartitions(*CELL_COLUMNS[:3], "version")
+         .repartitionByRange(n, *order)
+         .sortWithinPartitions(*order)
          .write.mode("overwrite").parquet(path))
 
     def read(self) -> DataFrame:
