@@ -65,25 +65,38 @@ class KeyedTable:
         base = bases.where(F.col("upto") == upto).withColumnRenamed("upto", "batch")
         return upto, base
 
-    def _current_rows(self) -> DataFrame:
+    def _current_rows(self, before: int | None = None) -> DataFrame | None:
         upto, base = self._base()
+        if before is not None and upto is not None and upto >= before:
+            upto, base = None, None
         deltas = self._deltas()
         if deltas is None and base is None:
-            raise RuntimeError(f"no upserts written under {self.root}")
+            return None
         if upto is not None and deltas is not None:
             deltas = deltas.where(F.col("batch") > upto)
+        if before is not None and deltas is not None:
+            deltas = deltas.where(F.col("batch") < before)
         if base is None:
             return deltas
         cols = base.columns
         return base if deltas is None else base.unionByName(deltas.select(*cols))
 
-    def read(self) -> DataFrame:
-        """The current table: newest row per key, deleted keys removed."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current table: newest row per key, deleted keys removed.
+
+        With ``before``, the table as it stood before batch ``before`` was
+        written (a base covering that batch or later is not used then).
+        """
+        rows = self._current_rows(before)
+        if rows is None:
+            if before is None:
+                raise RuntimeError(f"no upserts written under {self.root}")
+            return None
         order = [F.col(c) for c in self.order_cols]
         batch = [F.col("batch").alias("__batch")]
         leading = [*order, *batch] if self.order_before_batch else [*batch, *order]
         rank = F.struct(*leading, F.col(DELETED), *[F.col(c) for c in self.value_cols])
-        newest = self._current_rows().groupBy(*self.key_cols).agg(F.max(rank).alias("__row"))
+        newest = rows.groupBy(*self.key_cols).agg(F.max(rank).alias("__row"))
         return (newest.where(~F.col(f"__row.{DELETED}"))
                 .select(*self.key_cols, *[F.col(f"__row.{c}").alias(c)
                                           for c in [*self.order_cols, *self.value_cols]]))

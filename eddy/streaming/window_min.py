@@ -20,6 +20,10 @@ Outputs:
 * ``side/batch=<id>``: readings past their window's allowance,
 * ``rejected/batch=<id>``: lines that do not parse, with the reason.
 
+* ``table/``: the per-window table, merged after every batch (a
+  :class:`~eddy.streaming.tables.KeyedTable` keyed by word and window start,
+  holding the last emission and the number of emissions so far).
+
 A bounded input ends with :meth:`WindowMinJob.flush`, which emits every
 pending window with a null ``emitted_after``.
 """
@@ -35,6 +39,7 @@ from eddy.operators import lateness as L
 from eddy.operators.readings import load_readings, rejected_readings
 from eddy.plans.readings import label_lines, upsert_emissions
 from eddy.session import materialize
+from eddy.streaming.tables import KeyedTable
 
 FLUSH_BATCH = 1 << 62
 
@@ -46,6 +51,24 @@ class WindowMinJob:
         self.spark = spark
         self.out = out_dir.rstrip("/")
         self.params = params
+        self.table = KeyedTable(spark, f"{self.out}/table", ["word", "window_start"],
+                                ["cnt", "ts_ms", "winner_seq", "n_emissions"])
+
+    def _merge_table(self, emissions: DataFrame, batch_id: int) -> None:
+        """Merge one batch's emissions into the per-window table.
+
+        The batch's rows are its last emission per window plus the count of
+        its emissions, added to the count the table held before this batch;
+        a replay reads the same earlier table and writes the same rows.
+        """
+        batch = upsert_emissions(emissions)
+        before = self.table.read(before=batch_id)
+        if before is not None:
+            batch = (batch.join(before.select("word", "window_start",
+                                              F.col("n_emissions").alias("n_before")),
+                                ["word", "window_start"], "left")
+                     .withColumn("n_emissions", F.col("n_emissions") + F.coalesce("n_before", F.lit(0))))
+        self.table.upsert(batch, batch_id)
 
     # Carried state -------------------------------------------------------
 
@@ -74,6 +97,7 @@ class WindowMinJob:
             classified = materialize(L.classify(readings, self.params, prior_max=prior_max))
             step = L.window_min_step(classified, state, self.params, final=False, prior_max=prior_max)
             self._write(step.emissions, "main", batch_id)
+            self._merge_table(self._read_batch("main", batch_id), batch_id)
             self._write(step.side_output, "side", batch_id)
             self._write(rejected_readings(lines), "rejected", batch_id)
             self._write(step.state, "state", batch_id)
@@ -87,6 +111,9 @@ class WindowMinJob:
     def _write(self, df: DataFrame, kind: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.out}/{kind}/batch={batch_id}")
 
+    def _read_batch(self, kind: str, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.out}/{kind}/batch={batch_id}")
+
     def flush(self) -> None:
         """End of a bounded input: emit every still-pending window once, with no ``emitted_after``."""
         _, state = self._state_of(self._previous_batch(FLUSH_BATCH))
@@ -96,6 +123,7 @@ class WindowMinJob:
             "word", "window_start", F.lit(L.ON_TIME).alias("kind"), "cnt", "ts_ms", "winner_seq",
             F.lit(None).cast("bigint").alias("emitted_after"))
         self._write(pending, "main", FLUSH_BATCH)
+        self._merge_table(self._read_batch("main", FLUSH_BATCH), FLUSH_BATCH)
 
     # Results -------------------------------------------------------------
 
@@ -116,8 +144,8 @@ class WindowMinJob:
         return self._read("rejected", "seq bigint, line string, reason string")
 
     def upsert_table(self) -> DataFrame:
-        """Per window, the last emission and the number of emissions."""
-        return upsert_emissions(self.emissions())
+        """Per window, the last emission and the number of emissions (the merged table)."""
+        return self.table.read().select("word", "window_start", "cnt", "ts_ms", "winner_seq", "n_emissions")
 
     def write_labelled(self, path: str) -> None:
         """Write the two outputs as labelled text lines, one folder per label."""
