@@ -9,20 +9,19 @@ level. Each level sorts ``(key, block)`` runs within hash partitions and
 folds them in one ``mapInPandas`` pass, so a hot key is spread over many
 tasks instead of one.
 
-On streams, :func:`fold_stream` keeps the folded record of every key in the
-state store (``applyInPandasWithState``) and emits it after each micro-batch.
+On streams, :func:`eddy.streaming.folds.start_fold` folds each micro-batch
+the same way and combines the result with the record carried from earlier
+batches.
 """
 
 from __future__ import annotations
 
-import decimal
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DecimalType, StructType, _parse_datatype_string
+from pyspark.sql.types import StructType, _parse_datatype_string
 
 Reducer = Callable[[dict, dict], dict]
 
@@ -36,14 +35,6 @@ def _schema(schema: StructType | str) -> StructType:
     return schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
 
 
-def _fold(records: pd.DataFrame, reducer: Reducer, value_names: list[str]) -> dict:
-    it = records[value_names].itertuples(index=False, name=None)
-    acc = dict(zip(value_names, next(it)))
-    for row in it:
-        acc = reducer(acc, dict(zip(value_names, row)))
-    return acc
-
-
 def fold_in_order(df: DataFrame, reducer: Reducer, key: str, order: str, value_schema: StructType | str,
                   block_bits: int = 16, levels: int = 3) -> DataFrame:
     """``key`` plus the folded value columns, one row per key.
@@ -100,35 +91,3 @@ def _runs_frame(runs: list[tuple], key: str, names: list[str]) -> pd.DataFrame:
     for n in names:
         frame[n] = pd.Series([r[2][n] for r in runs], dtype=object)
     return pd.DataFrame(frame)
-
-
-def fold_stream(stream: DataFrame, reducer: Reducer, key: str, order: str,
-                value_schema: StructType | str) -> DataFrame:
-    """Folded record per key, re-emitted after every micro-batch that touched the key.
-
-    Rows of one micro-batch are folded in ``order`` order onto the key's stored
-    record; records of later batches must come later in ``order``.
-    """
-    values = _schema(value_schema)
-    names = [f.name for f in values.fields]
-    key_type = stream.schema[key].dataType.simpleString()
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in values.fields)
-    out_schema = f"{key} {key_type}, {fields}"
-    state_schema = f"{fields}"
-    as_decimal = {f.name for f in values.fields if isinstance(f.dataType, DecimalType)}
-
-    def stored(name, v):
-        return decimal.Decimal(v) if name in as_decimal and v is not None else v
-
-    def step(keys, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches)).sort_values(order, kind="stable")
-        acc = _fold(pdf, reducer, names)
-        if state.exists:
-            acc = reducer(dict(zip(names, state.get)), acc)
-        state.update(tuple(stored(n, acc[n]) for n in names))
-        row = {key: [keys[0]]}
-        row.update({n: pd.Series([acc[n]], dtype=object) for n in names})
-        yield pd.DataFrame(row)
-
-    return stream.groupBy(key).applyInPandasWithState(
-        step, out_schema, state_schema, "update", GroupStateTimeout.NoTimeout)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eddy.functions.text import body_lines, tokens
+from eddy.operators.prefix import prefix_aggregate
 from eddy.operators.readings import load_readings
 from eddy.operators.text import topic_lines
 from eddy.operators.upserts import latest_per_word
@@ -171,36 +172,44 @@ def value_counts_text(counts: DataFrame) -> DataFrame:
     return totals_text(counts.withColumnRenamed("value", "word"), style="tuple")
 
 
-def running_counts(token_stream: DataFrame, order_cols: list[str]) -> DataFrame:
-    """Step-by-step counts on a stream: after every token, that token's count so far.
-
-    Tokens of one micro-batch are numbered in ``order_cols`` order per word,
-    continuing from the count kept in the state store for that word, so the
-    output equals the batch form however the input is cut into micro-batches
-    (provided later batches come later in ``order_cols``).
-    """
-    import pandas as pd
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    fields = ", ".join(f"{c} {token_stream.schema[c].dataType.simpleString()}" for c in order_cols)
-    out_schema = f"{fields}, word string, cnt bigint"
-
-    def step(keys, batches, state):
-        pdf = pd.concat(list(batches)).sort_values(order_cols, kind="stable")
-        start = state.get[0] if state.exists else 0
-        pdf = pdf.assign(word=keys[0], cnt=range(start + 1, start + 1 + len(pdf)))
-        state.update((start + len(pdf),))
-        yield pdf[[*order_cols, "word", "cnt"]]
-
-    return (token_stream.withColumnRenamed("token", "word")
-            .select(*order_cols, "word").groupBy("word")
-            .applyInPandasWithState(step, out_schema, "n bigint", "append", GroupStateTimeout.NoTimeout))
+def running_totals_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """Per word, the count reached after the last processed micro-batch."""
+    return KeyedTable(spark, f"{out_dir}/running_totals", ["word"], ["cnt"])
 
 
 def start_running_counts(token_stream: DataFrame, order_cols: list[str], out_dir: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Write the step-by-step counts of each micro-batch to ``out_dir/running/batch=<id>``."""
-    use_rocksdb_state(token_stream.sparkSession)
-    counts = running_counts(token_stream, order_cols)
-    return _start(counts, lambda df, batch_id: df.write.mode("overwrite").parquet(
-        f"{out_dir}/running/batch={batch_id}"), checkpoint, available_now, mode="append")
+    """Step-by-step counts on a stream: after every token, that token's count so far.
+
+    Each micro-batch numbers its tokens per word in ``order_cols`` order with
+    the block-wise prefix count (a hot word is split over many tasks, however
+    large the micro-batch), then adds the word's count from earlier batches,
+    read from the running-totals table as it stood before this batch. Output
+    goes to ``out_dir/running/batch=<id>``; a replayed batch writes the same
+    rows. Later batches must come later in ``order_cols``.
+    """
+    spark = token_stream.sparkSession
+    totals = running_totals_table(spark, out_dir)
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        tokens = df.withColumnRenamed("token", "word").select(*order_cols, "word").persist()
+        try:
+            numbered = prefix_aggregate(tokens, F.lit(1).cast("bigint"), "sum", order_cols,
+                                        partition_by=["word"], out="n", inclusive=True)
+            batch_totals = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+            prior = totals.read(before=batch_id)
+            if prior is not None:
+                prior = prior.select("word", F.col("cnt").alias("before"))
+                numbered = numbered.join(prior, "word", "left")
+                batch_totals = batch_totals.join(prior, "word", "left")
+            else:
+                numbered = numbered.withColumn("before", F.lit(None).cast("bigint"))
+                batch_totals = batch_totals.withColumn("before", F.lit(None).cast("bigint"))
+            start = F.coalesce(F.col("before"), F.lit(0))
+            (numbered.select(*order_cols, "word", (F.col("n") + start).alias("cnt"))
+             .write.mode("overwrite").parquet(f"{out_dir}/running/batch={batch_id}"))
+            totals.upsert(batch_totals.select("word", (F.col("n") + start).alias("cnt")), batch_id)
+        finally:
+            tokens.unpersist()
+
+    return _start(token_stream, sink, checkpoint, available_now, mode="append")

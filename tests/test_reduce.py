@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import os
 
-from eddy.operators.reduce import fold_in_order, fold_stream
+from eddy.operators.reduce import add_counts, fold_in_order
 from eddy.plans import readings as jobs
 from eddy.sources import streams
 from eddy.sources.tables import read_table
-from eddy.streaming.tables import KeyedTable
 
 
 def concat_words(a: dict, b: dict) -> dict:
@@ -32,18 +31,17 @@ def test_fold_keeps_arrival_order_across_blocks(spark):
 
 
 def test_fold_stream(spark, odd_dir, scratch):
+    from eddy.operators.readings import load_readings
+    from eddy.streaming.folds import folded_table, start_fold
+
     lines = read_table(spark, odd_dir, "reading_lines")
     drop = os.path.join(scratch, "drop")
     lines.where("seq < 1000000").coalesce(1).write.mode("append").parquet(drop)
     lines.where("seq >= 1000000").coalesce(1).write.mode("append").parquet(drop)
-    from eddy.operators.readings import load_readings
-    readings = load_readings(streams.table_drops(spark, drop, "reading_lines", 1))
-    folded = fold_stream(readings.select("word", "seq", "cnt"), lambda a, b: {"cnt": int(a["cnt"]) + int(b["cnt"])},
-                         "word", "seq", "cnt decimal(38,0)")
-    table = KeyedTable(spark, os.path.join(scratch, "out"), ["word"], ["cnt"])
-    q = (folded.writeStream.outputMode("update").option("checkpointLocation", os.path.join(scratch, "ckpt"))
-         .foreachBatch(lambda df, i: table.upsert(df, i)).trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = {r.word: int(r.cnt) for r in table.read().collect()}
+    readings = load_readings(streams.table_drops(spark, drop, "reading_lines", 1)).select("word", "seq", "cnt")
+    out = os.path.join(scratch, "out")
+    start_fold(readings, add_counts, "word", "seq", "cnt decimal(38,0)", out,
+               os.path.join(scratch, "ckpt")).awaitTermination()
+    got = {r.word: int(r.cnt) for r in folded_table(spark, out, "word", "cnt decimal(38,0)").read().collect()}
     want = {r.word: int(r.total) for r in jobs.reading_count_totals(spark, odd_dir).collect()}
     assert got == want

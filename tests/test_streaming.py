@@ -159,9 +159,11 @@ def test_running_counts_stream(spark, tiny_dir, scratch):
     for chunk in _drop_chunks(files, "file_id", 3):
         chunk.coalesce(1).write.mode("append").parquet(drop)
     stream = streams.table_drops(spark, drop, "line_files", 1)
+    # micro-batches of one file each: counts continue across batches
     toks = line_tokens(file_lines(stream), keep=["file_id", "line_no"])
     out = os.path.join(scratch, "out")
-    T.start_running_counts(toks, ["file_id", "line_no", "pos"], out, os.path.join(scratch, "ckpt")).awaitTermination()
+    ckpt = os.path.join(scratch, "ckpt")
+    T.start_running_counts(toks, ["file_id", "line_no", "pos"], out, ckpt).awaitTermination()
     got = spark.read.parquet(os.path.join(out, "running")).select("file_id", "line_no", "pos", "word", "cnt")
     assert _sorted(got) == _sorted(file_jobs.running_sum(spark, tiny_dir))
 
