@@ -206,9 +206,12 @@ def window_min_step(classified: DataFrame, state: DataFrame | None,
                               F.lit(None).cast("string").alias("status"),
                               F.struct(F.col("cnt").alias("cnt"), F.col("winner_seq").alias("seq"),
                                        F.col("ts_ms").alias("ts_ms")).alias("cand"))
-    running = prefix_aggregate(batch_rows.unionByName(state_rows), "cand", "min", ["seq"],
-                               partition_by=["word", "window_start"], out="best", inclusive=True,
-                               levels=1)
+    candidates = batch_rows.unionByName(state_rows)
+    # Only windows with a late reading in this batch emit revisions.
+    revised = accepted.where(F.col("status") == LATE).select("word", "window_start").distinct()
+    running = prefix_aggregate(candidates.join(revised, ["word", "window_start"], "left_semi"),
+                               "cand", "min", ["seq"], partition_by=["word", "window_start"],
+                               out="best", inclusive=True, levels=1)
     late = running.where(F.col("status") == LATE).select(
         "word", "window_start", F.lit(LATE).alias("kind"),
         F.col("best.cnt").alias("cnt"), F.col("best.ts_ms").alias("ts_ms"),
@@ -241,7 +244,7 @@ def window_min_step(classified: DataFrame, state: DataFrame | None,
                              F.lit(prior_max).cast("bigint"))
     still_pending = pending.where(F.col("closing_seq").isNull()).select(
         "word", "window_start", F.lit(True).alias("still_pending"))
-    best = running.groupBy("word", "window_start").agg(F.min("cand").alias("cand"))
+    best = candidates.groupBy("word", "window_start").agg(F.min("cand").alias("cand"))
     horizon = _dec(F.col("window_start")) + (params.window_ms - 1 + params.allowance_ms)
     next_state = (best.join(still_pending, ["word", "window_start"], "left")
                   .where(_dec(overall_max) - params.disorder_ms < horizon)
