@@ -56,9 +56,12 @@ def _dec(c):
 
 
 def window_start(ts_ms, size_ms: int):
-    """Start of the tumbling window holding ``ts_ms``: ``ts_ms - pmod(ts_ms, size)``."""
+    """Start of the tumbling window holding ``ts_ms``: ``ts_ms - pmod(ts_ms, size)``.
+
+    Null where that start would fall below the 64-bit range.
+    """
     c = F.col(ts_ms) if isinstance(ts_ms, str) else ts_ms
-    return c - F.pmod(c, F.lit(size_ms))
+    return F.try_subtract(c, F.pmod(c, F.lit(size_ms)))
 
 
 def with_max_before(readings: DataFrame, prior_max: int | None = None,
@@ -82,7 +85,7 @@ def classify(readings: DataFrame, params: LatenessParams = DEFAULT_PARAMS,
     wm = _dec(F.col("max_before")) - params.disorder_ms
     last = _dec(F.col("window_start")) + (params.window_ms - 1)
     return (df.withColumn("window_start", ws)
-            .withColumn("watermark", F.col("max_before") - F.lit(params.disorder_ms))
+            .withColumn("watermark", F.try_subtract(F.col("max_before"), F.lit(params.disorder_ms)))
             .withColumn("status",
                         F.when(F.col("max_before").isNull() | (wm < last), F.lit(ON_TIME))
                         .when(wm < last + params.allowance_ms, F.lit(LATE))
@@ -149,7 +152,7 @@ def _closing_seq(classified: DataFrame, window_starts: DataFrame,
 
     def closed_start(m):
         x = _dec(m) - reach
-        return (x - F.pmod(x, F.lit(size))).cast("bigint")
+        return (x - F.pmod(x, F.lit(size))).try_cast("bigint")
 
     m_incl = F.greatest(F.col("max_before"), F.col("ts_ms"))
     c_now = closed_start(m_incl)
@@ -276,4 +279,4 @@ def watermark_progress(readings: DataFrame, params: LatenessParams = DEFAULT_PAR
     """
     df = with_max_before(readings)
     return (df.where(F.col("max_before").isNull() | (F.col("ts_ms") > F.col("max_before")))
-            .select("seq", "ts_ms", (F.col("ts_ms") - F.lit(params.disorder_ms)).alias("watermark")))
+            .select("seq", "ts_ms", F.try_subtract(F.col("ts_ms"), F.lit(params.disorder_ms)).alias("watermark")))

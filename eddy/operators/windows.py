@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 
 def floor_to(t: Column, step: int) -> Column:
-    """The multiple of ``step`` at or below ``t`` (integral ``t``)."""
-    return t - F.pmod(t, F.lit(step))
+    """The multiple of ``step`` at or below ``t`` (integral ``t``); null below the 64-bit range."""
+    return F.try_subtract(t, F.pmod(t, F.lit(step)))
 
 
 def tumbling(df: DataFrame, keys: Sequence[str], time_col: str, size: int,
@@ -32,7 +32,7 @@ def tumbling(df: DataFrame, keys: Sequence[str], time_col: str, size: int,
     """Aggregate per key and window ``[start, start + size)``; adds ``window_start``, ``window_end``."""
     start = floor_to(F.col(time_col), size)
     return (df.groupBy(*keys, start.alias("window_start")).agg(*aggs)
-            .withColumn("window_end", F.col("window_start") + F.lit(size)))
+            .withColumn("window_end", F.try_add(F.col("window_start"), F.lit(size))))
 
 
 def sliding(df: DataFrame, keys: Sequence[str], time_col: str, size: int, slide: int,
@@ -48,9 +48,9 @@ def sliding(df: DataFrame, keys: Sequence[str], time_col: str, size: int, slide:
     per_window = size // slide
     panes = df.groupBy(*keys, floor_to(F.col(time_col), slide).alias("__pane")).agg(*pane_aggs)
     spread = (panes.withColumn("__k", F.explode(F.sequence(F.lit(0), F.lit(per_window - 1))))
-              .withColumn("window_start", F.col("__pane") - F.col("__k").cast("bigint") * slide))
+              .withColumn("window_start", F.try_subtract(F.col("__pane"), F.col("__k").cast("bigint") * slide)))
     return (spread.groupBy(*keys, "window_start").agg(*window_aggs)
-            .withColumn("window_end", F.col("window_start") + F.lit(size)))
+            .withColumn("window_end", F.try_add(F.col("window_start"), F.lit(size))))
 
 
 def sessions(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
@@ -65,12 +65,13 @@ def sessions(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
     buckets = (df.groupBy(*keys, floor_to(t, gap).alias("__bucket"))
                .agg(F.min(t).alias("__first"), F.max(t).alias("__last"), *bucket_aggs))
     along = Window.partitionBy(*keys).orderBy("__bucket")
-    starts = (F.lag("__last").over(along).isNull()
-              | (F.col("__first") - F.lag("__last").over(along) > F.lit(gap)))
+    gap_before = (F.col("__first").cast("decimal(20,0)")
+                  - F.lag("__last").over(along).cast("decimal(20,0)"))
+    starts = F.lag("__last").over(along).isNull() | (gap_before > F.lit(gap))
     numbered = (buckets.withColumn("__starts", starts.cast("int"))
                 .withColumn("__session", F.sum("__starts").over(
                     along.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     return (numbered.groupBy(*keys, "__session")
             .agg(F.min("__first").alias("session_start"),
-                 (F.max("__last") + F.lit(gap)).alias("session_end"), *session_aggs)
+                 F.try_add(F.max("__last"), F.lit(gap)).alias("session_end"), *session_aggs)
             .drop("__session"))

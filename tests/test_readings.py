@@ -132,3 +132,22 @@ def test_labelled_lines_match_model(spark, tiny_dir):
     side = [f"outputTag> {m['word']} : {m['cnt']}" for m in models.lateness(rows) if m["status"] == "too_late"]
     got = [(r.label, r.line) for r in jobs.labelled_output(spark, tiny_dir).collect()]
     assert sorted(got) == sorted([("count", x) for x in main] + [("outputTag", x) for x in side])
+
+
+def test_extreme_timestamps_do_not_fail(spark):
+    # made-up readings at the edges of the 64-bit range
+    lines = [(1, "a,1,-9223372036854775808"), (2, "a,2,9223372036854775807"), (3, "a,3,0"),
+             (4, "b,4,-9223372036854770000"), (5, "b,5,9223372036854770000")]
+    df = spark.createDataFrame(lines, "seq bigint, line string")
+    readings = load_readings(df)
+    assert readings.count() == 5
+    L.reading_lateness(readings).collect()
+    L.window_min_step(L.classify(readings), None, final=True).emissions.collect()
+    L.delay_histogram(readings).collect()
+    from eddy.operators import windows as W
+    W.tumbling(readings, ["word"], "ts_ms", 15000, [F.count(F.lit(1)).alias("n")]).collect()
+    W.sliding(readings, ["word"], "ts_ms", 300000, 10000, [F.count(F.lit(1)).alias("n")],
+              [F.sum("n").alias("n")]).collect()
+    sessions = W.sessions(readings, ["word"], "ts_ms", 1800000, [F.count(F.lit(1)).alias("n")],
+                          [F.sum("n").alias("n")]).collect()
+    assert sum(r.n for r in sessions) == 5
