@@ -182,3 +182,25 @@ def test_keyed_table_compaction(spark, scratch):
     table.upsert(spark.createDataFrame([("b", 20, False), ("c", 30, False)], rows), 2, "gone")
     table.upsert(spark.createDataFrame([("b", 20, False), ("c", 30, False)], rows), 2, "gone")  # replay
     assert _sorted(table.read()) == [("a", 10), ("b", 20), ("c", 30)]
+
+
+def test_watermarked_window_stats(spark, tiny_dir, scratch):
+    """Windows closed by Spark's watermark equal the batch windows (the delay covers all disorder)."""
+    from eddy.streaming import windows as SW
+
+    lines = read_table(spark, tiny_dir, "reading_lines")
+    drop = os.path.join(scratch, "drop")
+    for chunk in _drop_chunks(lines, "seq", 4):
+        chunk.coalesce(1).write.mode("append").parquet(drop)
+    cases = [("tumbling", SW.tumbling(), reading_jobs.tumbling_window_stats, "window_start"),
+             ("sliding", SW.sliding(), reading_jobs.sliding_window_sum, "window_start"),
+             ("session", SW.session(), reading_jobs.session_window_stats, "session_start")]
+    for name, window, batch_job, start_col in cases:
+        out = os.path.join(scratch, name)
+        SW.start_window_stats(streams.table_drops(spark, drop, "reading_lines", 1), window, "10 minutes",
+                              out, os.path.join(scratch, f"ckpt-{name}")).awaitTermination()
+        got = {(r.word, r.window_start): (r.n, int(r.sum_cnt)) for r in SW.read_window_stats(spark, out).collect()}
+        want = {(r.word, r[start_col]): (r.n, int(r.sum_cnt)) for r in batch_job(spark, tiny_dir).collect()}
+        assert got, name
+        for k, v in got.items():
+            assert want.get(k) == v, (name, k)
