@@ -112,6 +112,15 @@ def lateness_summary(classified: DataFrame) -> DataFrame:
         F.count(F.when(status == TOO_LATE, 1)).alias("n_too_late"))
 
 
+def lateness_by_minute(classified: DataFrame) -> DataFrame:
+    """Per event-time minute (epoch ms of its start), readings with each status."""
+    status = F.col("status")
+    return classified.groupBy(window_start("ts_ms", 60_000).alias("minute_start")).agg(
+        F.count(F.when(status == ON_TIME, 1)).alias("n_on_time"),
+        F.count(F.when(status == LATE, 1)).alias("n_late"),
+        F.count(F.when(status == TOO_LATE, 1)).alias("n_too_late"))
+
+
 def delay_histogram(readings: DataFrame) -> DataFrame:
     """How far readings trail the largest earlier event time, in whole seconds.
 

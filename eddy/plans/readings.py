@@ -51,6 +51,11 @@ def lateness_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.lateness_summary(L.classify(readings_of(spark, tables_dir)))
 
 
+def lateness_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event-time minute, counts of on-time, late and too-late readings."""
+    return L.lateness_by_minute(L.classify(readings_of(spark, tables_dir)))
+
+
 def watermark_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings at which the 3 s bounded-disorder watermark advances, with its new value."""
     return L.watermark_progress(readings_of(spark, tables_dir))
@@ -347,6 +352,14 @@ SELECT seq, word, sum(cnt::HUGEINT) OVER (PARTITION BY word ORDER BY seq
 FROM readings
 """
 
+LATENESS_BY_MINUTE_SQL = _READINGS_SQL + """
+SELECT ts_ms - (((ts_ms % 60000) + 60000) % 60000) AS minute_start,
+       count(*) FILTER (WHERE status = 'on_time') AS n_on_time,
+       count(*) FILTER (WHERE status = 'late') AS n_late,
+       count(*) FILTER (WHERE status = 'too_late') AS n_too_late
+FROM status GROUP BY 1
+"""
+
 WATERMARK_PROGRESS_SQL = _READINGS_SQL + """
 SELECT seq, ts_ms, ts_ms - 3000 AS watermark FROM classified
 WHERE max_before IS NULL OR ts_ms > max_before

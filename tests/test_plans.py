@@ -17,7 +17,7 @@ PYTHON_JOBS = {"custom_reduce"}
 JOBS = {
     **{n: getattr(readings, n) for n in (
         "load_readings", "rejected_readings", "reading_lateness", "late_side_output", "lateness_summary",
-        "delay_histogram", "watermark_progress", "window_min_by", "tumbling_window_stats",
+        "delay_histogram", "watermark_progress", "lateness_by_minute", "window_min_by", "tumbling_window_stats",
         "sliding_window_sum", "sliding_window_min_by", "session_window_stats", "session_window_min_by",
         "reading_count_totals", "reading_running_sum", "approx_reading_quantiles", "hourly_top_words")},
     **{n: getattr(cells, n) for n in (

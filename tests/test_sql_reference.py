@@ -15,6 +15,7 @@ CASES = [
     (readings.lateness_summary, readings.LATENESS_SUMMARY_SQL),
     (readings.delay_histogram, readings.DELAY_HISTOGRAM_SQL),
     (readings.watermark_progress, readings.WATERMARK_PROGRESS_SQL),
+    (readings.lateness_by_minute, readings.LATENESS_BY_MINUTE_SQL),
     (readings.window_min_by, readings.WINDOW_MIN_BY_SQL),
     (readings.stream_window_min_by, readings.STREAM_WINDOW_MIN_BY_SQL),
     (readings.tumbling_window_stats, readings.TUMBLING_WINDOW_STATS_SQL),
