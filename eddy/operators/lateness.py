@@ -206,13 +206,12 @@ def window_min_step(classified: DataFrame, state: DataFrame | None,
     if state is None:
         state = empty_state(classified.sparkSession)
 
-    # Late readings emit the running winner of their window: earlier state
-    # first, then accepted readings of this batch in seq order.
-    # The carried winner sorts first: its seq comes from an earlier batch. The
-    # running minimum is block-wise, so a hot word's window is split by seq.
-    # A window only takes readings for size + allowance + disorder of event
-    # time, so its seq span is bounded by that much arrival: one block level
-    # leaves a small top level.
+    # Late readings emit the running winner of their window: the carried
+    # winner first (its seq comes from an earlier batch), then this batch's
+    # accepted readings in seq order. The running minimum is block-wise, so a
+    # hot word's window is split by seq; a window only takes readings for
+    # size + allowance + disorder of event time, so its seq span is bounded by
+    # that much arrival and one block level leaves a small top level.
     batch_rows = accepted.select("word", "window_start", "seq", "status", _winner().alias("cand"))
     state_rows = state.select("word", "window_start", F.col("winner_seq").alias("seq"),
                               F.lit(None).cast("string").alias("status"),
