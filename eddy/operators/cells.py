@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from eddy.functions.codec import be8_to_long
 from eddy.functions.text import decode_utf8, is_valid_utf8
+from eddy.session import materialize
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = [*CELL_KEY, "value", "version"]
 LIVE_COLUMNS = [*CELL_KEY, "version", "value", "value_text"]
 
-# Above this many scan requests the multi-range count stops broadcasting them.
+# Largest scan-request list broadcast in one piece by the multi-range count.
 MAX_BROADCAST_REQUESTS = 100_000
 
 
@@ -87,24 +88,34 @@ def multi_range_value_counts(cells: DataFrame, requests: DataFrame,
     """Value counts for many ``(range_id, start_row, stop_row, family, qualifier)`` requests.
 
     Live cells are computed once, restricted to requested columns, and matched
-    to requests on column equality plus the range condition. The request list
-    is broadcast when its row count is within ``max_broadcast`` (checked with a
-    count); a longer list is joined by a shuffle on the column instead.
+    to requests on column equality plus the range condition against a
+    broadcast request list, so no request is shuffled together with the cells
+    of a whole column. The list is counted first; beyond ``max_broadcast``
+    requests it is split into chunks of at most that many, each matched by
+    its own broadcast and the results unioned.
     """
-    small = requests.count() <= max_broadcast
-    wanted = requests.select("family", "qualifier").distinct()
-    live = live_cells(cells.join(F.broadcast(wanted) if small else wanted,
-                                 ["family", "qualifier"], "left_semi"))
+    n_requests = requests.count()
+    chunks = max(1, -(-n_requests // max_broadcast))
     req = requests.select(
         "range_id", F.col("family").alias("r_family"), F.col("qualifier").alias("r_qualifier"),
         F.nullif(F.col("start_row"), F.lit("")).alias("r_start"),
-        F.nullif(F.col("stop_row"), F.lit("")).alias("r_stop"))
-    if small:
-        req = F.broadcast(req)
-    cond = ((live["family"] == req["r_family"]) & (live["qualifier"] == req["r_qualifier"])
-            & (req["r_start"].isNull() | (live["row_key"] >= req["r_start"]))
-            & (req["r_stop"].isNull() | (live["row_key"] < req["r_stop"])))
-    matched = live.join(req, cond, "inner")
+        F.nullif(F.col("stop_row"), F.lit("")).alias("r_stop"),
+        F.pmod(F.xxhash64("range_id"), F.lit(chunks)).alias("r_chunk"))
+    wanted = requests.select("family", "qualifier").distinct()
+    live = live_cells(cells.join(wanted, ["family", "qualifier"], "left_semi")
+                      if chunks > 1 else cells.join(F.broadcast(wanted), ["family", "qualifier"], "left_semi"))
+    if chunks > 1:
+        live = materialize(live)
+    parts = []
+    for chunk in range(chunks):
+        part = F.broadcast(req.where(F.col("r_chunk") == chunk))
+        cond = ((live["family"] == part["r_family"]) & (live["qualifier"] == part["r_qualifier"])
+                & (part["r_start"].isNull() | (live["row_key"] >= part["r_start"]))
+                & (part["r_stop"].isNull() | (live["row_key"] < part["r_stop"])))
+        parts.append(live.join(part, cond, "inner").select("range_id", "value_text"))
+    matched = parts[0]
+    for part in parts[1:]:
+        matched = matched.unionByName(part)
     return (matched.groupBy("range_id", F.col("value_text").alias("value"))
             .agg(F.count(F.lit(1)).alias("cnt")))
 

@@ -219,3 +219,11 @@ def test_topic_counts_to_cells_round_trip(spark, tiny_dir):
     got = sorted((r.word, r.cnt) for r in per_version.collect())
     want = sorted((r.word, r.cnt) for r in updates.collect())
     assert got == want
+
+
+def test_multi_range_in_broadcast_chunks(spark, odd_dir):
+    cells = read_table(spark, odd_dir, "cells")
+    requests = read_table(spark, odd_dir, "scan_ranges")
+    whole = C.multi_range_value_counts(cells, requests)
+    chunked = C.multi_range_value_counts(cells, requests, max_broadcast=5)
+    assert sorted(map(tuple, chunked.collect())) == sorted(map(tuple, whole.collect()))
