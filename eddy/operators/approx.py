@@ -19,9 +19,10 @@ def heavy_hitters(df: DataFrame, col: str, fraction: float) -> DataFrame:
     """Values holding at least ``fraction`` of all rows, as ``word, est_cnt``.
 
     Counts are exact: a map-side combined aggregation per value, compared with
-    ``fraction`` of the row count, which Spark evaluates once as a scalar
+    ``fraction`` of their sum, which Spark evaluates once as a scalar
     subquery. Exact counts meet any error bound a sketch would be held to.
     """
-    total = df.agg(F.count(F.lit(1))).scalar()
     counts = df.groupBy(F.col(col).alias("word")).agg(F.count(F.lit(1)).alias("est_cnt"))
+    # The total is the sum of the grouped counts: one small aggregate over them.
+    total = counts.agg(F.sum("est_cnt")).scalar()
     return counts.where(F.col("est_cnt") >= total * F.lit(fraction))
