@@ -327,6 +327,32 @@ SELECT word, window_start, window_start + 300000 AS window_end, count(*) AS n, s
 FROM spread GROUP BY word, window_start
 """
 
+SLIDING_WINDOW_MIN_BY_SQL = _READINGS_SQL + """,
+spread AS (
+  SELECT word, cnt, seq, ts_ms, ts_ms - (((ts_ms % 10000) + 10000) % 10000) - k * 10000 AS window_start
+  FROM readings, range(30) AS t(k))
+SELECT word, window_start, min({'c': cnt, 's': seq, 't': ts_ms}).c AS cnt,
+       min({'c': cnt, 's': seq, 't': ts_ms}).t AS ts_ms, min({'c': cnt, 's': seq, 't': ts_ms}).s AS winner_seq,
+       count(*) AS n_readings
+FROM spread GROUP BY word, window_start
+"""
+
+SESSION_WINDOW_MIN_BY_SQL = _READINGS_SQL + """,
+ordered AS (
+  SELECT *, CASE WHEN lag(ts_ms) OVER (PARTITION BY word ORDER BY ts_ms, seq) IS NULL
+                   OR ts_ms - lag(ts_ms) OVER (PARTITION BY word ORDER BY ts_ms, seq) > 1800000
+                 THEN 1 ELSE 0 END AS starts
+  FROM readings),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY word ORDER BY ts_ms, seq
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM ordered)
+SELECT word, min(ts_ms) AS session_start, min({'c': cnt, 's': seq, 't': ts_ms}).c AS cnt,
+       min({'c': cnt, 's': seq, 't': ts_ms}).t AS ts_ms, min({'c': cnt, 's': seq, 't': ts_ms}).s AS winner_seq,
+       count(*) AS n_readings
+FROM numbered GROUP BY word, session
+"""
+
 SESSION_WINDOW_STATS_SQL = _READINGS_SQL + """,
 ordered AS (
   SELECT *, CASE WHEN lag(ts_ms) OVER (PARTITION BY word ORDER BY ts_ms, seq) IS NULL

@@ -21,6 +21,8 @@ CASES = [
     (readings.tumbling_window_stats, readings.TUMBLING_WINDOW_STATS_SQL),
     (readings.sliding_window_sum, readings.SLIDING_WINDOW_SUM_SQL),
     (readings.session_window_stats, readings.SESSION_WINDOW_STATS_SQL),
+    (readings.sliding_window_min_by, readings.SLIDING_WINDOW_MIN_BY_SQL),
+    (readings.session_window_min_by, readings.SESSION_WINDOW_MIN_BY_SQL),
     (readings.reading_count_totals, readings.READING_COUNT_TOTALS_SQL),
     (readings.reading_running_sum, readings.READING_RUNNING_SUM_SQL),
     (readings.hourly_top_words, readings.HOURLY_TOP_WORDS_SQL),
