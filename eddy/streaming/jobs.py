@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eddy.operators import cells as C
 from eddy.operators import lateness as L
+from eddy.operators.readings import load_readings, rejected_readings
 from eddy.sources import streams
 from eddy.sources.tables import SCHEMAS
 from eddy.streaming import totals as T
@@ -86,3 +87,14 @@ def range_value_count(spark: SparkSession, cells_path: str, out_dir: str, family
     T.write_text(T.value_counts_text(counts), f"{out_dir}/text")
     return spark.read.option("lineSep", "\n").text(f"{out_dir}/text")
 
+
+
+def load_readings_to(spark: SparkSession, lines_path: str, out_dir: str) -> None:
+    """Parse a table of ``seq, line`` rows; write readings and rejects as separate outputs.
+
+    Malformed lines never fail the load: they go to ``<out_dir>/rejected``
+    with the reason, while accepted readings go to ``<out_dir>/readings``.
+    """
+    lines = spark.read.schema(SCHEMAS["reading_lines"]).parquet(lines_path)
+    load_readings(lines).write.mode("overwrite").parquet(f"{out_dir}/readings")
+    rejected_readings(lines).write.mode("overwrite").parquet(f"{out_dir}/rejected")

@@ -204,3 +204,40 @@ def test_watermarked_window_stats(spark, tiny_dir, scratch):
         assert got, name
         for k, v in got.items():
             assert want.get(k) == v, (name, k)
+
+
+def test_ingest_streams(spark, odd_dir, scratch):
+    from eddy.streaming import ingest
+
+    files = read_table(spark, odd_dir, "line_files")
+    msgs = read_table(spark, odd_dir, "topic_messages")
+    fdrop, mdrop = os.path.join(scratch, "files"), os.path.join(scratch, "msgs")
+    for chunk in _drop_chunks(files, "file_id", 3):
+        chunk.coalesce(1).write.mode("append").parquet(fdrop)
+    for chunk in _drop_chunks(msgs, "offset", 3):
+        chunk.coalesce(1).write.mode("append").parquet(mdrop)
+    lines_out, topic_out, slide_out = (os.path.join(scratch, d) for d in ("lines", "topic", "slide"))
+    ingest.start_line_ingest(streams.table_drops(spark, fdrop, "line_files", 1), lines_out,
+                             os.path.join(scratch, "c1"), id_col="file_id").awaitTermination()
+    assert _sorted(ingest.read_batches(spark, lines_out)) == _sorted(file_jobs.line_ingest(spark, odd_dir))
+    ingest.start_topic_ingest(streams.table_drops(spark, mdrop, "topic_messages", 1), topic_out,
+                              os.path.join(scratch, "c2"), topic="text-feed").awaitTermination()
+    assert _sorted(ingest.read_batches(spark, topic_out)) == _sorted(topic_jobs.topic_ingest(spark, odd_dir))
+    ingest.start_sliding_word_count(streams.table_drops(spark, fdrop, "line_files", 1), slide_out,
+                                    os.path.join(scratch, "c3")).awaitTermination()
+    got = {(r.word, r.window_start): r.cnt for r in ingest.read_batches(spark, slide_out).collect()}
+    want = {(r.word, r.window_start): r.cnt for r in file_jobs.sliding_word_count(spark, odd_dir).collect()}
+    assert got
+    assert all(want.get(k) == v for k, v in got.items())
+
+
+def test_load_readings_job(spark, odd_dir, scratch):
+    from eddy.sources.tables import table_path
+    from eddy.streaming.jobs import load_readings_to
+
+    out = os.path.join(scratch, "load")
+    load_readings_to(spark, table_path(odd_dir, "reading_lines"), out)
+    assert _sorted(spark.read.parquet(os.path.join(out, "readings"))) == \
+        _sorted(reading_jobs.load_readings(spark, odd_dir))
+    assert _sorted(spark.read.parquet(os.path.join(out, "rejected"))) == \
+        _sorted(reading_jobs.rejected_readings(spark, odd_dir))
