@@ -63,6 +63,24 @@ def start_sliding_word_count(files: DataFrame, out_dir: str, checkpoint: str, de
     return _start(counts, out_dir, checkpoint, available_now)
 
 
+def start_session_word_count(files: DataFrame, out_dir: str, checkpoint: str, delay: str = "10 minutes",
+                             gap: str = "30 minutes", available_now: bool = True) -> StreamingQuery:
+    """Per-word activity sessions of file arrival time, emitted once each session has closed.
+
+    Sessions end one gap after their last token; a session is written when
+    the watermark (``delay`` behind the latest arrival) passes its end.
+    """
+    use_rocksdb_state(files.sparkSession)
+    toks = (files.select("arrived_at", F.explode(body_lines(F.col("body"))).alias("line"))
+            .select("arrived_at", F.explode(tokens(F.col("line"))).alias("word")))
+    sessions = (toks.withWatermark("arrived_at", delay)
+                .groupBy("word", F.session_window("arrived_at", gap).alias("s"))
+                .agg(F.count(F.lit(1)).alias("cnt"))
+                .select("word", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+                        "cnt"))
+    return _start(sessions, out_dir, checkpoint, available_now)
+
+
 def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
     """Everything the job has written so far."""
     return spark.read.parquet(out_dir).drop("batch")

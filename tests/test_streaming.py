@@ -229,6 +229,15 @@ def test_ingest_streams(spark, odd_dir, scratch):
     want = {(r.word, r.window_start): r.cnt for r in file_jobs.sliding_word_count(spark, odd_dir).collect()}
     assert got
     assert all(want.get(k) == v for k, v in got.items())
+    session_out = os.path.join(scratch, "sessions")
+    ingest.start_session_word_count(streams.table_drops(spark, fdrop, "line_files", 1), session_out,
+                                    os.path.join(scratch, "c4")).awaitTermination()
+    got_s = {(r.word, r.session_start): (r.session_end, r.cnt)
+             for r in ingest.read_batches(spark, session_out).collect()}
+    want_s = {(r.word, r.session_start): (r.session_end, r.cnt)
+              for r in file_jobs.session_word_count(spark, odd_dir).collect()}
+    assert got_s
+    assert all(want_s.get(k) == v for k, v in got_s.items())
 
 
 def test_load_readings_job(spark, odd_dir, scratch):
