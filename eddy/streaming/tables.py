@@ -101,6 +101,13 @@ class KeyedTable:
                 .select(*self.key_cols, *[F.col(f"__row.{c}").alias(c)
                                           for c in [*self.order_cols, *self.value_cols]]))
 
+    def upsert_and_maybe_compact(self, df: DataFrame, batch_id: int, compact_every: int | None,
+                                 deleted: str | None = None) -> None:
+        """Upsert one batch, and compact after every ``compact_every``-th batch id."""
+        self.upsert(df, batch_id, deleted)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            self.compact()
+
     def batches(self) -> list[int]:
         """Ids of the batches written so far."""
         deltas = self._deltas()

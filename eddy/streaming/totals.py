@@ -55,19 +55,24 @@ def totals_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 
 def start_token_totals(token_stream: DataFrame, out_dir: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Count every token of a stream into the totals table under ``out_dir``."""
+                       available_now: bool = True, compact_every: int | None = 50) -> StreamingQuery:
+    """Count every token of a stream into the totals table under ``out_dir``.
+
+    The table is compacted after every ``compact_every`` micro-batches, so
+    reading it never has to merge more than that many batch folders.
+    """
     spark = token_stream.sparkSession
     use_rocksdb_state(spark)
     counts = token_stream.groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("cnt"))
     table = totals_table(spark, out_dir)
-    return _start(counts, lambda df, batch_id: table.upsert(df, batch_id), checkpoint, available_now)
+    return _start(counts, lambda df, batch_id: table.upsert_and_maybe_compact(df, batch_id, compact_every),
+                  checkpoint, available_now)
 
 
 def start_file_word_count(files: DataFrame, out_dir: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, compact_every: int | None = 50) -> StreamingQuery:
     """Running count of every token over all files landing in a folder."""
-    return start_token_totals(file_tokens(files), out_dir, checkpoint, available_now)
+    return start_token_totals(file_tokens(files), out_dir, checkpoint, available_now, compact_every)
 
 
 def start_topic_word_count(messages: DataFrame, out_dir: str, checkpoint: str, topic: str | None = None,

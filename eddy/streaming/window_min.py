@@ -47,8 +47,10 @@ FLUSH_BATCH = 1 << 62
 class WindowMinJob:
     """State, outputs and the per-batch step of the streaming windowed minimum."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, params: L.LatenessParams = L.DEFAULT_PARAMS):
+    def __init__(self, spark: SparkSession, out_dir: str, params: L.LatenessParams = L.DEFAULT_PARAMS,
+                 compact_every: int | None = 50):
         self.spark = spark
+        self.compact_every = compact_every
         self.out = out_dir.rstrip("/")
         self.params = params
         self.table = KeyedTable(spark, f"{self.out}/table", ["word", "window_start"],
@@ -68,7 +70,7 @@ class WindowMinJob:
                                               F.col("n_emissions").alias("n_before")),
                                 ["word", "window_start"], "left")
                      .withColumn("n_emissions", F.col("n_emissions") + F.coalesce("n_before", F.lit(0))))
-        self.table.upsert(batch, batch_id)
+        self.table.upsert_and_maybe_compact(batch, batch_id, self.compact_every)
 
     # Carried state -------------------------------------------------------
 

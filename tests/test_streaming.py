@@ -36,7 +36,7 @@ def _drop_chunks(table, order_col, n_chunks):
 def test_window_min_stream_equals_batch(spark, tiny_dir, scratch):
     lines = read_table(spark, tiny_dir, "reading_lines")
     drop, out, ckpt = (os.path.join(scratch, d) for d in ("drop", "out", "ckpt"))
-    job = WindowMinJob(spark, out)
+    job = WindowMinJob(spark, out, compact_every=2)
     chunks = list(_drop_chunks(lines, "seq", 4))
     for chunk in chunks:
         chunk.coalesce(1).write.mode("append").parquet(drop)
@@ -64,7 +64,8 @@ def test_file_word_count_stream(spark, odd_dir, scratch):
     drop, out, ckpt = (os.path.join(scratch, d) for d in ("drop", "out", "ckpt"))
     for chunk in _drop_chunks(files, "file_id", 3):
         chunk.coalesce(1).write.mode("append").parquet(drop)
-        q = T.start_file_word_count(streams.table_drops(spark, drop, "line_files", 1), out, ckpt)
+        q = T.start_file_word_count(streams.table_drops(spark, drop, "line_files", 1), out, ckpt,
+                                    compact_every=2)
         q.awaitTermination()
     got = T.totals_table(spark, out).read()
     assert _sorted(got) == _sorted(file_jobs.stream_word_count(spark, odd_dir))
