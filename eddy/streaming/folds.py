@@ -30,7 +30,8 @@ def folded_table(spark, out_dir: str, key: str, value_schema: StructType | str)
 
 
 def start_fold(stream: DataFrame, reducer: Reducer, key: str, order: str, value_schema: StructType | str,
-               out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+               out_dir: str, checkpoint: str, available_now: bool = True,
+               compact_every: int | None = 50) -> StreamingQuery:
     """Keep ``reducer`` folded over each key's records (in ``order``) in a table under ``out_dir``.
 
     Records of later micro-batches must come later in ``order``.
@@ -58,12 +59,12 @@ def start_fold(stream: DataFrame, reducer: Reducer, key: str, order: str, value_
         batch = fold_in_order(df, reducer, key, order, values)
         prior = table.read(before=batch_id)
         if prior is None:
-            table.upsert(batch, batch_id)
+            table.upsert_and_maybe_compact(batch, batch_id, compact_every)
             return
         prior = prior.select(key, F.lit(True).alias("__has_prior"),
                              *[F.col(n).alias(f"__prior_{n}") for n in names])
         joined = batch.join(prior, key, "left").fillna({"__has_prior": False})
-        table.upsert(joined.mapInPandas(combine, out_schema), batch_id)
+        table.upsert_and_maybe_compact(joined.mapInPandas(combine, out_schema), batch_id, compact_every)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     if available_now:

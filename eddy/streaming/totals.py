@@ -76,11 +76,11 @@ def start_file_word_count(files: DataFrame, out_dir: str, checkpoint: str,
 
 
 def start_topic_word_count(messages: DataFrame, out_dir: str, checkpoint: str, topic: str | None = None,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, compact_every: int | None = 50) -> StreamingQuery:
     """Running count of every token in the values of a topic's messages."""
     if topic:
         messages = messages.where(F.col("topic") == topic)
-    return start_token_totals(message_tokens(messages), out_dir, checkpoint, available_now)
+    return start_token_totals(message_tokens(messages), out_dir, checkpoint, available_now, compact_every)
 
 
 def reading_totals_table(spark: SparkSession, out_dir: str) -> KeyedTable:
@@ -88,14 +88,15 @@ def reading_totals_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 
 def start_reading_totals(reading_lines: DataFrame, out_dir: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, compact_every: int | None = 50) -> StreamingQuery:
     """Per word, readings and exact sum of counts, upserted after every micro-batch."""
     spark = reading_lines.sparkSession
     use_rocksdb_state(spark)
     totals = load_readings(reading_lines).groupBy("word").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("cnt").cast("decimal(38,0)")).alias("total"))
     table = reading_totals_table(spark, out_dir)
-    return _start(totals, lambda df, batch_id: table.upsert(df, batch_id), checkpoint, available_now)
+    return _start(totals, lambda df, batch_id: table.upsert_and_maybe_compact(df, batch_id, compact_every),
+                  checkpoint, available_now)
 
 
 def latest_counts_table(spark: SparkSession, out_dir: str) -> KeyedTable:
@@ -104,7 +105,7 @@ def latest_counts_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 
 def start_latest_counts(updates: DataFrame, out_dir: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, compact_every: int | None = 50) -> StreamingQuery:
     """Word-to-latest-count table: each micro-batch is merged by word, the larger seq wins.
 
     No streaming state is needed: every batch is reduced to its newest row per
@@ -113,7 +114,8 @@ def start_latest_counts(updates: DataFrame, out_dir: str, checkpoint: str,
     """
     spark = updates.sparkSession
     table = latest_counts_table(spark, out_dir)
-    return _start(updates, lambda df, batch_id: table.upsert(latest_per_word(df), batch_id),
+    return _start(updates,
+                  lambda df, batch_id: table.upsert_and_maybe_compact(latest_per_word(df), batch_id, compact_every),
                   checkpoint, available_now, mode="append")
 
 
@@ -137,7 +139,7 @@ def compacted_view_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 
 def start_compacted_view(messages: DataFrame, out_dir: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, compact_every: int | None = 50) -> StreamingQuery:
     """Keep the compacted view of a topic as an upsert table keyed by partition and key.
 
     Each micro-batch is reduced to its newest message per key; the table keeps
@@ -153,7 +155,7 @@ def start_compacted_view(messages: DataFrame, out_dir: str, checkpoint: str,
         latest = (df.where(F.col("key").isNotNull()).groupBy("partition", "key").agg(newest)
                   .select("partition", "key", "m.offset", "m.value", "m.timestamp",
                           F.col("m.value").isNull().alias("tombstone")))
-        table.upsert(latest, batch_id, deleted="tombstone")
+        table.upsert_and_maybe_compact(latest, batch_id, compact_every, deleted="tombstone")
 
     return _start(messages, sink, checkpoint, available_now, mode="append")
 
@@ -183,7 +185,7 @@ def running_totals_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 
 def start_running_counts(token_stream: DataFrame, order_cols: list[str], out_dir: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, compact_every: int | None = 50) -> StreamingQuery:
     """Step-by-step counts on a stream: after every token, that token's count so far.
 
     Each micro-batch numbers its tokens per word in ``order_cols`` order with
@@ -213,7 +215,8 @@ def start_running_counts(token_stream: DataFrame, order_cols: list[str], out_dir
             start = F.coalesce(F.col("before"), F.lit(0))
             (numbered.select(*order_cols, "word", (F.col("n") + start).alias("cnt"))
              .write.mode("overwrite").parquet(f"{out_dir}/running/batch={batch_id}"))
-            totals.upsert(batch_totals.select("word", (F.col("n") + start).alias("cnt")), batch_id)
+            totals.upsert_and_maybe_compact(batch_totals.select("word", (F.col("n") + start).alias("cnt")),
+                                            batch_id, compact_every)
         finally:
             tokens.unpersist()
 
