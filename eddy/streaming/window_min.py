@@ -75,6 +75,17 @@ class WindowMinJob:
     # Carried state -------------------------------------------------------
 
     def _previous_batch(self, batch_id: int) -> int | None:
+        """The newest batch before ``batch_id`` that wrote its state.
+
+        Batch ids of a query are consecutive, so ``batch_id - 1`` is tried
+        first; the folder listing is only read when that batch is missing.
+        """
+        if batch_id > 0 and batch_id != FLUSH_BATCH:
+            try:
+                self.spark.read.schema("max_ts bigint").parquet(f"{self.out}/meta/batch={batch_id - 1}")
+                return batch_id - 1
+            except AnalysisException:
+                pass
         try:
             meta = self.spark.read.schema("max_ts bigint, batch bigint").parquet(f"{self.out}/meta")
         except AnalysisException:
