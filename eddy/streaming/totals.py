@@ -127,8 +127,14 @@ def totals_text(totals: DataFrame, style: str = "colon") -> DataFrame:
                                   F.lit(")")).alias("value"))
 
 
-def write_text(lines: DataFrame, path: str) -> None:
-    """Write one text line per row (a ``value`` column) under ``path``."""
+def write_text(lines: DataFrame, path: str, n_files: int | None = None) -> None:
+    """Write one text line per row (a ``value`` column) under ``path``.
+
+    ``n_files`` sets the sink's parallelism (one file per writer); by default
+    every partition writes its own file.
+    """
+    if n_files:
+        lines = lines.repartition(n_files)
     lines.write.mode("overwrite").text(path)
 
 

@@ -160,10 +160,12 @@ class WindowMinJob:
         """Per window, the last emission and the number of emissions (the merged table)."""
         return self.table.read().select("word", "window_start", "cnt", "ts_ms", "winner_seq", "n_emissions")
 
-    def write_labelled(self, path: str) -> None:
-        """Write the two outputs as labelled text lines, one folder per label."""
-        lines = label_lines(self.emissions(), self.side_output())
-        lines.select("line", "label").write.mode("overwrite").partitionBy("label").text(path)
+    def write_labelled(self, path: str, n_files: int | None = None) -> None:
+        """Write the two outputs as labelled text lines, one folder per label (``n_files`` writers each)."""
+        lines = label_lines(self.emissions(), self.side_output()).select("line", "label")
+        if n_files:
+            lines = lines.repartition(n_files, "label")
+        lines.write.mode("overwrite").partitionBy("label").text(path)
 
     def start(self, reading_lines: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:

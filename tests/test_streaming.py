@@ -251,3 +251,12 @@ def test_load_readings_job(spark, odd_dir, scratch):
         _sorted(reading_jobs.load_readings(spark, odd_dir))
     assert _sorted(spark.read.parquet(os.path.join(out, "rejected"))) == \
         _sorted(reading_jobs.rejected_readings(spark, odd_dir))
+
+
+def test_text_sink_parallelism(spark, tiny_dir, scratch):
+    totals = file_jobs.stream_word_count(spark, tiny_dir)
+    path = os.path.join(scratch, "one")
+    T.write_text(T.totals_text(totals), path, n_files=1)
+    parts = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert len(parts) == 1
+    assert spark.read.option("lineSep", "\n").text(path).count() == totals.count()
