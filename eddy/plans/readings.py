@@ -217,8 +217,12 @@ def custom_reduce(spark: SparkSession, tables_dir: str, reducer: Reducer = add_c
 
 def hourly_top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` words with the most readings per event-time hour, ties by word."""
+    # Hours are cut on epoch microseconds, so they are UTC hours whatever the
+    # session time zone is.
+    us = F.unix_micros("ts")
+    hour_start = F.timestamp_micros(us - F.pmod(us, F.lit(3_600_000_000)))
     counts = (readings_of(spark, tables_dir).where(F.col("ts").isNotNull())
-              .groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "word")
+              .groupBy(hour_start.alias("hour_start"), "word")
               .agg(F.count(F.lit(1)).alias("n")))
     return top_k_per_group(counts, ["hour_start"], [F.col("n").desc(), F.col("word").asc()], k) \
         .select("hour_start", "rank", "word", "n")

@@ -151,3 +151,13 @@ def test_extreme_timestamps_do_not_fail(spark):
     sessions = W.sessions(readings, ["word"], "ts_ms", 1800000, [F.count(F.lit(1)).alias("n")],
                           [F.sum("n").alias("n")]).collect()
     assert sum(r.n for r in sessions) == 5
+
+
+def test_hours_are_utc_whatever_the_session_zone(spark, tiny_dir):
+    utc = sorted(tuple(r) for r in jobs.hourly_top_words(spark, tiny_dir).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = sorted(tuple(r) for r in jobs.hourly_top_words(spark, tiny_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
