@@ -12,9 +12,12 @@ back. With the default two levels of 20 bits the top level spans at most 2**24
 distinct values of a 64-bit key, so every window runs over a bounded group.
 The summary tables shrink by the block size at each level. Each is a
 map-side combined aggregate of the level below (Spark prunes the window from
-that branch), and they are joined back on ``(partition, block)``, the
-partitioning the window already produced, so the large side is not shuffled
-again.
+that branch); with more than one level the first summary is written once to
+the shared checkpoint folder, so the levels above read that small table
+instead of the input. Summaries are joined back on ``(partition, block)``,
+the partitioning the window already produced, so the large side is not
+shuffled again. Callers whose order keys span a bounded range per partition
+(for example one event-time window) may use a single level.
 """
 
 from __future__ import annotations
