@@ -8,12 +8,18 @@ exists in Python: the function runs on Arrow batches through
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+# Functions of this module run inside Python workers: ship them by value, so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FlatMapFn = Callable[[dict], Iterable[dict]]
 
 

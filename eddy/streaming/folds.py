@@ -11,9 +11,11 @@ rows.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +24,10 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 from eddy.operators.reduce import Reducer, fold_in_order
 from eddy.streaming.tables import KeyedTable
 
+# Functions of this module run inside Python workers: ship them by value, so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def folded_table(spark, out_dir: str, key: str, value_schema: StructType | str) -> KeyedTable:
     """The per-key folded records written by :func:`start_fold`."""
