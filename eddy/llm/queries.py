@@ -7,12 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.llm.embeddings import linked_vectors
 from eddy.llm.language import language_of, learn_profiles
+from eddy.llm.neighbours import nearest_neighbours
 from eddy.llm.packing import pack
 from eddy.llm.passages import repeated_passages
+from eddy.llm.pieces import Pieces, encoded_texts
 from eddy.llm.secrets import FORMS, secret_spans
+from eddy.llm.sharding import interleaved_shards
 from eddy.llm.simhash import simhash_groups
 from eddy.llm.vocabulary import byte_pairs, token_count
+from eddy.llm.warc import register
+from eddy.session import new_run_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +63,63 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents laid out in training sequences of 2048 tokens."""
     docs = _table(spark, tables_dir, "documents")
     return pack(docs, token_count(F.col("text"), byte_pairs()), F.xxhash64("text"))
+
+
+def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in eight shards of the same mixture of sources and nearly equal numbers of rows."""
+    placed = interleaved_shards(_table(spark, tables_dir, "documents"), shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_records(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
+    """WARC records of ``page_id, url, html``: of equal payloads the smallest ``page_id`` holds it, others refer to it.
+
+    Payloads of fewer than ``least_bytes`` bytes are always stored. A null ``html`` is an empty payload.
+    """
+    payload = F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8")
+    pages = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string").alias("target_uri"),
+                         payload.alias("payload"), F.sha2(payload, 256).alias("digest"),
+                         F.length(payload).cast("bigint").alias("payload_bytes"))
+    firsts = pages.where(F.col("payload_bytes") >= least_bytes).groupBy("digest") \
+        .agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    revisit = F.coalesce(F.col("first") != F.col("page_id"), F.lit(False))
+    name = F.lit("urn:page:")
+    return pages.join(firsts, "digest", "left").select(
+        F.concat(name, "page_id").alias("record_id"),
+        F.when(revisit, "revisit").otherwise("response").alias("record_type"), "target_uri",
+        F.when(revisit, F.concat(name, "first")).alias("refers_to"),
+        F.concat(F.lit("sha256:"), "digest").alias("payload_digest"), "payload_bytes",
+        F.when(~revisit, F.col("payload")).alias("payload"))
+
+
+def _page(name: str) -> Column:
+    return F.substring_index(name, ":", -1).cast("bigint")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to WARC archives, read them back and tell what each record holds."""
+    register(spark)
+    folder = new_run_dir(spark, "warc")
+    archived_records(_table(spark, tables_dir, "pages")).write.format("warc").mode("append").save(folder)
+    return spark.read.format("warc").load(folder).select(
+        _page("record_id").alias("page_id"),
+        F.coalesce(F.length("payload").cast("bigint"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type", _page("refers_to").alias("refers_to"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    return nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more, and the one that stays of each."""
+    groups = linked_vectors(_table(spark, tables_dir, "embeddings"), least_cosine=0.9)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, and whether they decode to the same text."""
+    return encoded_texts(_table(spark, tables_dir, "documents"), Pieces())

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from eddy.llm.batches import text_slices, utf8, word_bounds
 from eddy.llm.components import components
-from eddy.llm.forest import roots, unite
+from eddy.llm.unions import roots, unite
 from eddy.llm.meetings import in_cells, map_cells
 from eddy.session import materialize
 
