@@ -15,8 +15,8 @@ from eddy.llm.packing import pack
 from eddy.llm.passages import repeated_passages, without_parts
 from eddy.llm.secrets import without_secrets
 from eddy.llm.simhash import simhash_groups
+from eddy.llm.storage import stored
 from eddy.llm.vocabulary import byte_pairs, token_count
-from eddy.session import materialize
 
 # Two random vectors of 1024 components have a cosine of about 0.03.
 CHANCE = 0.03
@@ -73,5 +73,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table and return the layout of the sequences."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = stored(stage(spark, docs, sf_dir))
     return docs

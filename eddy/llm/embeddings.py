@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddy.llm.components import components
-from eddy.llm.unions import roots, unite
 from eddy.llm.meetings import in_cells, map_cells
+from eddy.llm.storage import stored
+from eddy.llm.unions import roots, unite
 from eddy.llm.vectors import matrix, sample_matrix, usable_vectors
-from eddy.session import materialize
 
 
 class Tree(NamedTuple):
@@ -127,7 +127,7 @@ def linked_vectors(table: DataFrame, least_cosine: float = 0.9, trees: int = 6,
     usable, _ = usable_vectors(table)
     digest = F.struct(F.xxhash64("embedding").alias("a"), F.xxhash64(F.lit(1), "embedding").alias("b"))
     usable = usable.withColumn("digest", digest)
-    distinct = materialize(usable.groupBy("digest").agg(
+    distinct = stored(usable.groupBy("digest").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")))
     learned, rows = sample_matrix(distinct.select("vec_id", "embedding"), sample), distinct.count()
     rng = np.random.default_rng(4)
@@ -147,7 +147,7 @@ def linked_vectors(table: DataFrame, least_cosine: float = 0.9, trees: int = 6,
     kept = distinct.select("vec_id", "copies", "embedding")
     placed = kept.mapInArrow(place, "vec_id bigint, copies bigint, embedding array<double>, leaves array<bigint>")
     cells = in_cells(placed.withColumn("leaf", F.explode("leaves")), "leaf", "vec_id", 2048)
-    found = materialize(map_cells(cells, lambda t: links_in_cells(t, least_cosine),
+    found = stored(map_cells(cells, lambda t: links_in_cells(t, least_cosine),
                                   "vec_id bigint, links bigint, root bigint", 4096))
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     groups = components(found.select("vec_id", "root")).withColumnRenamed("node", "vec_id")

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.llm.meetings import map_cells
+from eddy.llm.storage import stored
 from eddy.llm.vectors import matrix, sample_matrix, usable_vectors
-from eddy.session import materialize
 
 
 class Router(NamedTuple):
@@ -160,7 +160,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, sample:
                 yield pa.record_batch([*batch.columns, pa.array([row[:n] for row, n in zip(order, visits)])],
                                       [*batch.schema.names, "parts"])
 
-    routed = materialize(usable.withColumn("is_query", F.coalesce(is_query, F.lit(False))).mapInArrow(
+    routed = stored(usable.withColumn("is_query", F.coalesce(is_query, F.lit(False))).mapInArrow(
         route, "vec_id bigint, embedding array<double>, is_query boolean, parts array<bigint>"))
     answers = routed.select("vec_id", "embedding", F.lit(False).alias("is_query"), F.col("parts")[0].alias("part"))
     asks = routed.where("is_query").select("vec_id", "embedding", "is_query", F.explode("parts").alias("part"))

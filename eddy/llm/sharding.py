@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eddy.session import materialize
+from eddy.llm.storage import stored
 
 # A position is counted in two steps: rows before its block, and rows before it inside the block.
 BLOCKS = 4096
@@ -38,7 +38,7 @@ def interleaved_shards(docs: DataFrame, shards: int = 8, seed: int = 42) -> Data
     """
     text = F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8")
     source = F.col("source").cast("string")
-    rows = materialize(docs.select(
+    rows = stored(docs.select(
         F.col("doc_id").cast("bigint"), (F.length(text) + 1).cast("bigint").alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.xxhash64(F.coalesce(source, F.lit("")), source.isNull()).alias("stratum"),

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from eddy.llm.batches import text_slices, utf8, word_bounds
 from eddy.llm.components import components
-from eddy.llm.unions import roots, unite
 from eddy.llm.meetings import in_cells, map_cells
-from eddy.session import materialize
+from eddy.llm.storage import stored
+from eddy.llm.unions import roots, unite
 
 REFERENCES = np.random.default_rng(64).integers(0, 2**64, 12, np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -121,8 +121,8 @@ def simhash_groups(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFr
     ``component_id`` (the smallest ``doc_id`` of the group), one row per input row;
     a null ``doc_id`` names no group by itself. Other columns of ``docs`` are not read.
     """
-    prints = materialize(fingerprint_table(docs, words))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")))
+    prints = stored(fingerprint_table(docs, words))
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")))
     keyed = distinct.where("first_doc is not null") \
         .select("first_doc", "fingerprint", F.explode(block_keys(F.col("fingerprint"), max_bits)).alias("key"))
     links = map_cells(in_cells(keyed, "key", "first_doc"), lambda t: close_links(t, max_bits), "a bigint, b bigint")
