@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Rows of equal length in double precision."""
+    if not len(column):
+        return np.zeros((0, 0))
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     return pc.list_flatten(column).to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
