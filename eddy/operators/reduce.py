@@ -19,10 +19,11 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 # Functions of this module run inside Python workers: ship them by value, so
@@ -57,14 +58,19 @@ def fold_in_order(df: DataFrame, reducer: Reducer, key: str, order: str, value_s
     key_type = df.schema[key].dataType.simpleString()
     out_schema = f"{key} {key_type}, __pos bigint, " + ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in values.fields)
+    arrow_schema = to_arrow_schema(_schema(out_schema))
 
-    def fold_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def records(runs: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(
+            [{**{n: acc[n] for n in names}, key: k, "__pos": block} for k, block, acc in runs], arrow_schema)
+
+    def fold_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_run = False
         run_key = run_block = acc = None
         out: list[tuple] = []
-        for pdf in batches:
-            keys, blocks = pdf[key].tolist(), pdf["__blk"].tolist()
-            cols = [pdf[n].tolist() for n in names]
+        for batch in batches:
+            keys, blocks = batch.column(key).to_pylist(), batch.column("__blk").to_pylist()
+            cols = [batch.column(n).to_pylist() for n in names]
             for i in range(len(keys)):
                 rec = {n: cols[j][i] for j, n in enumerate(names)}
                 if open_run and keys[i] == run_key and blocks[i] == run_block:
@@ -74,26 +80,18 @@ def fold_in_order(df: DataFrame, reducer: Reducer, key: str, order: str, value_s
                     out.append((run_key, run_block, acc))
                 open_run, run_key, run_block, acc = True, keys[i], blocks[i], rec
             if out:
-                yield _runs_frame(out, key, names)
+                yield records(out)
                 out = []
         if open_run:
-            yield _runs_frame([(run_key, run_block, acc)], key, names)
+            yield records([(run_key, run_block, acc)])
 
     def level(current: DataFrame, block: F.Column) -> DataFrame:
         staged = (current.withColumn("__blk", block)
                   .repartition(key, "__blk")
                   .sortWithinPartitions(key, "__blk", "__pos"))
-        return staged.mapInPandas(fold_runs, out_schema)
+        return staged.mapInArrow(fold_runs, out_schema)
 
     current = df.select(key, F.col(order).cast("bigint").alias("__pos"), *names)
     for _ in range(levels):
         current = level(current, F.shiftright(F.col("__pos"), block_bits))
     return level(current, F.lit(0).cast("bigint")).drop("__pos")
-
-
-def _runs_frame(runs: list[tuple], key: str, names: list[str]) -> pd.DataFrame:
-    frame = {key: pd.Series([r[0] for r in runs], dtype=object),
-             "__pos": pd.Series([r[1] for r in runs], dtype="int64")}
-    for n in names:
-        frame[n] = pd.Series([r[2][n] for r in runs], dtype=object)
-    return pd.DataFrame(frame)

@@ -23,18 +23,18 @@ TOPIC = "text-feed"
 WINDOW_US = 15_000_000
 
 
-def _messages(spark: SparkSession, tables_dir: str, topic: str | None = TOPIC) -> DataFrame:
+def _messages(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
     df = read_table(spark, tables_dir, "topic_messages")
     return df.where(F.col("topic") == topic) if topic else df
 
 
 def topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Message values decoded as text lines, tombstones skipped."""
+    """Values of all messages decoded as text lines, tombstones skipped."""
     return T.topic_lines(_messages(spark, tables_dir))
 
 
-def _topic_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.line_tokens(topic_ingest(spark, tables_dir), keep=["partition", "offset", "timestamp"])
+def _topic_tokens(spark: SparkSession, tables_dir: str, topic: str | None = TOPIC) -> DataFrame:
+    return T.line_tokens(T.topic_lines(_messages(spark, tables_dir, topic)), keep=["partition", "offset", "timestamp"])
 
 
 def topic_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def topic_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_windowed_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts per word in 15 s tumbling windows of message timestamp."""
-    toks = _topic_tokens(spark, tables_dir).withColumn("t_us", F.unix_micros("timestamp"))
+    toks = _topic_tokens(spark, tables_dir, topic=None).withColumn("t_us", F.unix_micros("timestamp"))
     out = W.tumbling(toks.withColumnRenamed("token", "word"), ["word"], "t_us", WINDOW_US,
                      [F.count(F.lit(1)).alias("cnt")])
     return out.select("word", F.timestamp_micros("window_start").alias("window_start"),

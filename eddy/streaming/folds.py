@@ -14,10 +14,11 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -49,17 +50,17 @@ def start_fold(stream: DataFrame, reducer: Reducer, key: str, order: str, value_
     key_type = stream.schema[key].dataType.simpleString()
     out_schema = f"{key} {key_type}, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in values.fields)
 
-    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+    arrow_schema = to_arrow_schema(_parse_datatype_string(out_schema))
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             rows = []
-            for rec in pdf.to_dict("records"):
+            for rec in batch.to_pylist():
                 now = {n: rec[n] for n in names}
                 if rec["__has_prior"]:
                     now = reducer({n: rec[f"__prior_{n}"] for n in names}, now)
-                rows.append((rec[key], now))
-            frame = {key: pd.Series([r[0] for r in rows], dtype=object)}
-            frame.update({n: pd.Series([r[1][n] for r in rows], dtype=object) for n in names})
-            yield pd.DataFrame(frame)
+                rows.append({**{n: now[n] for n in names}, key: rec[key]})
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     def sink(df: DataFrame, batch_id: int) -> None:
         batch = fold_in_order(df, reducer, key, order, values)
@@ -70,7 +71,7 @@ def start_fold(stream: DataFrame, reducer: Reducer, key: str, order: str, value_
         prior = prior.select(key, F.lit(True).alias("__has_prior"),
                              *[F.col(n).alias(f"__prior_{n}") for n in names])
         joined = batch.join(prior, key, "left").fillna({"__has_prior": False})
-        table.upsert_and_maybe_compact(joined.mapInPandas(combine, out_schema), batch_id, compact_every)
+        table.upsert_and_maybe_compact(joined.mapInArrow(combine, out_schema), batch_id, compact_every)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     if available_now:

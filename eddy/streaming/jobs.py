@@ -2,9 +2,9 @@
 
 Every job takes its input location and an output folder; checkpoints go to
 ``<out_dir>/_checkpoint``, so a second run of the same job resumes where the
-first stopped and never counts an input twice. With ``available_now`` a job
-processes what is there and stops (a bounded run); otherwise it keeps running
-on a processing-time trigger.
+first stopped and never counts an input twice. A word count either processes
+what is there and stops, or is started with ``start_...`` and runs until its
+query is stopped; both share one checkpoint and one totals table.
 """
 
 from __future__ import annotations
@@ -28,35 +28,56 @@ def _wait(query: StreamingQuery, available_now: bool) -> StreamingQuery:
 
 
 def line_word_count(spark: SparkSession, landing_folder: str, out_dir: str,
-                    available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Count every token of the text files landing in ``landing_folder``.
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Count every token of the text files in ``landing_folder`` that no earlier run counted.
 
-    Keeps the totals table under ``out_dir`` and, after a bounded run, writes
-    it as ``word : cnt`` lines to ``<out_dir>/text``. Returns the totals.
+    Keeps the totals table under ``out_dir`` and writes it as ``word : cnt``
+    lines to ``<out_dir>/text``. Returns the totals.
     """
     files = streams.landing_files(spark, landing_folder, max_files_per_trigger)
-    _wait(T.start_file_word_count(files, out_dir, f"{out_dir}/_checkpoint", available_now), available_now)
+    T.start_file_word_count(files, out_dir, f"{out_dir}/_checkpoint").awaitTermination()
     totals = T.totals_table(spark, out_dir).read()
-    if available_now:
-        T.write_text(T.totals_text(totals, "colon"), f"{out_dir}/text")
+    T.write_text(T.totals_text(totals, "colon"), f"{out_dir}/text")
     return totals
 
 
-def topic_word_count(spark: SparkSession, messages: DataFrame, out_dir: str, topic: str | None = None,
-                     available_now: bool = True) -> DataFrame:
+def start_line_word_count(spark: SparkSession, landing_folder: str, out_dir: str,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep counting the text files landing in ``landing_folder`` until the query is stopped.
+
+    Every micro-batch writes the totals it changed as ``word : cnt`` lines to
+    ``<out_dir>/updates``; all totals are in ``totals_table(spark, out_dir)``.
+    """
+    files = streams.landing_files(spark, landing_folder, max_files_per_trigger)
+    return T.start_file_word_count(files, out_dir, f"{out_dir}/_checkpoint", available_now=False, text_style="colon")
+
+
+def topic_word_count(spark: SparkSession, messages: DataFrame, out_dir: str, topic: str | None = None) -> DataFrame:
     """Count every token of a topic's message values (``messages`` is a stream in the Kafka layout).
 
     Use :func:`eddy.sources.streams.topic_messages` for a broker subscription.
-    After a bounded run the totals are written as ``(word,cnt)`` lines.
+    Writes the totals as ``(word,cnt)`` lines to ``<out_dir>/text``.
     """
-    query = T.start_topic_word_count(messages, out_dir, f"{out_dir}/_checkpoint", topic, available_now)
-    _wait(query, available_now)
+    T.start_topic_word_count(messages, out_dir, f"{out_dir}/_checkpoint", topic).awaitTermination()
     totals = T.totals_table(spark, out_dir).read()
-    if available_now:
-        T.write_text(T.totals_text(totals, "tuple"), f"{out_dir}/text")
+    T.write_text(T.totals_text(totals, "tuple"), f"{out_dir}/text")
     return totals
 
 
+def start_topic_word_count(spark: SparkSession, servers: str, topic: str, out_dir: str,
+                           messages: DataFrame | None = None) -> StreamingQuery:
+    """Subscribe to ``topic`` and keep counting its tokens until the query is stopped.
+
+    Every micro-batch writes the totals it changed as ``(word,cnt)`` lines to
+    ``<out_dir>/updates``. ``messages`` replaces the subscription by another
+    stream in the Kafka row layout.
+    """
+    if messages is None:
+        messages = streams.topic_messages(spark, servers, topic)
+    return T.start_topic_word_count(messages, out_dir, f"{out_dir}/_checkpoint", topic, available_now=False,
+                                    text_style="tuple")
+
+
 def windowed_minimum(spark: SparkSession, readings_folder: str, out_dir: str,
                      params: L.LatenessParams = L.DEFAULT_PARAMS, available_now: bool = True,
                      end_of_input: bool = False, max_files_per_trigger: int | None = None) -> WindowMinJob:

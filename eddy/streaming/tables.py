@@ -81,12 +81,16 @@ class KeyedTable:
         cols = base.columns
         return base if deltas is None else base.unionByName(deltas.select(*cols))
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame | None:
         """The current table: newest row per key, deleted keys removed.
 
         With ``before``, the table as it stood before batch ``before`` was
         written (a base covering that batch or later is not used then).
         """
+        newest = self._newest(before)
+        return None if newest is None else newest.where(~F.col(DELETED)).drop(DELETED)
+
+    def _newest(self, before: int | None = None) -> DataFrame | None:
         rows = self._current_rows(before)
         if rows is None:
             if before is None:
@@ -97,9 +101,8 @@ class KeyedTable:
         leading = [*order, *batch] if self.order_before_batch else [*batch, *order]
         rank = F.struct(*leading, F.col(DELETED), *[F.col(c) for c in self.value_cols])
         newest = rows.groupBy(*self.key_cols).agg(F.max(rank).alias("__row"))
-        return (newest.where(~F.col(f"__row.{DELETED}"))
-                .select(*self.key_cols, *[F.col(f"__row.{c}").alias(c)
-                                          for c in [*self.order_cols, *self.value_cols]]))
+        return newest.select(*self.key_cols, *[F.col(f"__row.{c}").alias(c)
+                                               for c in [*self.order_cols, *self.value_cols, DELETED]])
 
     def upsert_and_maybe_compact(self, df: DataFrame, batch_id: int, compact_every: int | None,
                                  deleted: str | None = None) -> None:
@@ -116,12 +119,15 @@ class KeyedTable:
         return sorted(r[0] for r in deltas.select("batch").distinct().collect())
 
     def compact(self) -> int | None:
-        """Write the merged table of all batches so far as a base; returns the last batch it covers."""
+        """Write the merged table of all batches so far as a base; returns the last batch it covers.
+
+        Deleted keys stay in the base with their order columns, hidden on read, so an older row
+        that arrives later does not bring them back.
+        """
         deltas = self._deltas()
         if deltas is None:
             return None
         upto = deltas.agg(F.max("batch")).first()[0]
-        merged = self.read().withColumn(DELETED, F.lit(False))
-        (merged.select(*self.key_cols, *self.order_cols, *self.value_cols, DELETED)
+        (self._newest().select(*self.key_cols, *self.order_cols, *self.value_cols, DELETED)
          .write.mode("overwrite").parquet(f"{self.root}/_base/upto={upto}"))
         return upto

@@ -55,32 +55,43 @@ def totals_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 
 def start_token_totals(token_stream: DataFrame, out_dir: str, checkpoint: str,
-                       available_now: bool = True, compact_every: int | None = 50) -> StreamingQuery:
+                       available_now: bool = True, compact_every: int | None = 50,
+                       text_style: str | None = None) -> StreamingQuery:
     """Count every token of a stream into the totals table under ``out_dir``.
 
     The table is compacted after every ``compact_every`` micro-batches, so
-    reading it never has to merge more than that many batch folders.
+    reading it never has to merge more than that many batch folders. With a
+    ``text_style`` (see :func:`totals_text`) each micro-batch also writes the
+    totals it changed as text lines to ``<out_dir>/updates/batch=<id>``.
     """
     spark = token_stream.sparkSession
     use_rocksdb_state(spark)
     counts = token_stream.groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("cnt"))
     table = totals_table(spark, out_dir)
-    return _start(counts, lambda df, batch_id: table.upsert_and_maybe_compact(df, batch_id, compact_every),
-                  checkpoint, available_now)
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        table.upsert_and_maybe_compact(df, batch_id, compact_every)
+        if text_style:
+            changed = spark.read.parquet(f"{table.root}/batch={batch_id}")
+            write_text(totals_text(changed, text_style), f"{out_dir}/updates/batch={batch_id}")
+
+    return _start(counts, sink, checkpoint, available_now)
 
 
 def start_file_word_count(files: DataFrame, out_dir: str, checkpoint: str,
-                          available_now: bool = True, compact_every: int | None = 50) -> StreamingQuery:
+                          available_now: bool = True, compact_every: int | None = 50,
+                          text_style: str | None = None) -> StreamingQuery:
     """Running count of every token over all files landing in a folder."""
-    return start_token_totals(file_tokens(files), out_dir, checkpoint, available_now, compact_every)
+    return start_token_totals(file_tokens(files), out_dir, checkpoint, available_now, compact_every, text_style)
 
 
 def start_topic_word_count(messages: DataFrame, out_dir: str, checkpoint: str, topic: str | None = None,
-                           available_now: bool = True, compact_every: int | None = 50) -> StreamingQuery:
+                           available_now: bool = True, compact_every: int | None = 50,
+                           text_style: str | None = None) -> StreamingQuery:
     """Running count of every token in the values of a topic's messages."""
     if topic:
         messages = messages.where(F.col("topic") == topic)
-    return start_token_totals(message_tokens(messages), out_dir, checkpoint, available_now, compact_every)
+    return start_token_totals(message_tokens(messages), out_dir, checkpoint, available_now, compact_every, text_style)
 
 
 def reading_totals_table(spark: SparkSession, out_dir: str) -> KeyedTable:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+from eddy.operators.flat_map import flat_map
 from eddy.operators.reduce import add_counts, fold_in_order
 from eddy.plans import readings as jobs
 from eddy.sources import streams
 from eddy.sources.tables import read_table
+from eddy.streaming.folds import folded_table, start_fold
 
 
 def concat_words(a: dict, b: dict) -> dict:
@@ -45,3 +47,19 @@ def test_fold_stream(spark, odd_dir, scratch):
     got = {r.word: int(r.cnt) for r in folded_table(spark, out, "word", "cnt decimal(38,0)").read().collect()}
     want = {r.word: int(r.total) for r in jobs.reading_count_totals(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_large_integers_stay_exact_next_to_nulls(spark, scratch):
+    large = 2**53 + 1
+    df = spark.createDataFrame([("a", 1, large), ("b", 2, None), ("c", 3, 1)], "k string, seq bigint, cnt bigint")
+    same = flat_map(df, lambda r: [r], df.schema)
+    assert {r.k: r.cnt for r in same.collect()} == {"a": large, "b": None, "c": 1}
+    folded = fold_in_order(df, lambda a, b: b, "k", "seq", "cnt bigint")
+    assert {r.k: r.cnt for r in folded.collect()} == {"a": large, "b": None, "c": 1}
+    drop = os.path.join(scratch, "drop")
+    for rows in (df.where("k = 'c'"), df.where("k = 'a'")):
+        rows.write.mode("append").parquet(drop)
+        start_fold(spark.readStream.schema(df.schema).parquet(drop), add_counts, "k", "seq", "cnt bigint",
+                   os.path.join(scratch, "out"), os.path.join(scratch, "chk")).awaitTermination()
+    table = folded_table(spark, os.path.join(scratch, "out"), "k", "cnt bigint").read()
+    assert {r.k: r.cnt for r in table.collect()} == {"a": large, "c": 1}
