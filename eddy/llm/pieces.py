@@ -331,7 +331,8 @@ def encoded_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            # Larger slices repeat more of their fragments.
+            for part in text_slices(batch, "text", 4 << 20):
                 texts = part.column("text").to_pylist()
                 ids = pieces.encode(texts)
                 same = [a == (b or "") for a, b in zip(pieces.decode(ids), texts)]
