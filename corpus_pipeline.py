@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.llm.batches import send_small_batches
 from eddy.llm.language import UNDETERMINED, language_of, learn_profiles
 from eddy.llm.packing import pack
 from eddy.llm.passages import repeated_passages, without_parts
@@ -32,18 +33,21 @@ def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that resemble some language more than chance would; texts without a letter go."""
+    send_small_batches(spark)
     found = language_of(F.col("text"), learn_profiles(docs))
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] > CHANCE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-duplicates."""
+    send_small_batches(spark)
     copies = simhash_groups(docs, words=4, max_bits=4).where("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each shared passage in one document only; a document of which nothing is left goes."""
+    send_small_batches(spark)
     cuts = repeated_passages(docs).where("not kept") \
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("__cuts"))
     kept = _with_text(docs.join(cuts, "doc_id", "left"), without_parts(F.col("text"), F.col("__cuts")), docs.columns)
@@ -52,11 +56,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mark; all documents stay."""
+    send_small_batches(spark)
     return _with_text(docs, without_secrets(F.col("text"), byte_pairs()), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay the remaining documents out in sequences of 2048 tokens."""
+    send_small_batches(spark)
     return pack(docs, token_count(F.col("text"), byte_pairs()), F.xxhash64("text"))
 
 

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -20,13 +21,23 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into slices of at most about ``max_bytes`` of text; one long text stays whole."""
+def send_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let the session hand Python at most ``rows`` rows at a time.
+
+    Ten thousand whole texts, Spark's default, are held by the JVM and by Python at once, in every task.
+    The setting counts when a query starts, so it stays set.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
+def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20,
+                max_rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices of at most ``max_rows`` rows and about ``max_bytes`` of text; a long text stays whole."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
+        stop = max(start + 1, min(start + max_rows, int(np.searchsorted(ends, before + max_bytes, "right"))))
         yield batch.slice(start, stop - start)
         start = stop
 

@@ -20,7 +20,9 @@ from eddy.llm.batches import text_slices
 
 UNDETERMINED = "und"
 _SYMBOLS = 162
-_BLOCK = 8192
+_BLOCK = 2048
+# Texts scored together: their counts of one block of n-grams take up to 4 MB.
+_TEXT_BYTES, _TEXTS = 1 << 18, 256
 
 
 class Profiles(NamedTuple):
@@ -101,7 +103,7 @@ def learn_profiles(docs: DataFrame, size: int = 1024, texts_per_language: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text", 1 << 20):
+            for part in text_slices(batch, "text", _TEXT_BYTES, _TEXTS):
                 vectors = text_vectors(part.column("text"), known)
                 langs, which = np.unique(part.column("lang").to_numpy(zero_copy_only=False), return_inverse=True)
                 sums = np.zeros((len(langs), size))
@@ -131,7 +133,7 @@ def language_of(text: Column, profiles: Profiles) -> Column:
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         names, scores = [], []
-        for part in text_slices(pa.record_batch([texts], ["text"]), "text", 1 << 20):
+        for part in text_slices(pa.record_batch([texts], ["text"]), "text", _TEXT_BYTES, _TEXTS):
             found = text_vectors(part.column(0), known)
             lettered = found.any(axis=1)
             if not languages:

@@ -50,8 +50,8 @@ def fingerprints(texts: pa.Array, words: int) -> np.ndarray:
     end = np.minimum(begin + words, first[owner + 1]) - 1
     votes = np.zeros((len(texts), 64), np.int64)
     digest = xxhash.xxh64_intdigest
-    for low in range(0, len(owner), 1 << 18):
-        part = slice(low, low + (1 << 18))
+    for low in range(0, len(owner), 1 << 16):
+        part = slice(low, low + (1 << 16))
         spans = zip(at[begin[part]].tolist(), (at[end[part]] + sizes[end[part]]).tolist())
         hashes = np.array([digest(flat[a:b], 42) for a, b in spans], np.uint64)
         bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")

@@ -29,7 +29,7 @@ def byte_pairs(path: str | None = None) -> tiktoken.Encoding:
 class TokenCounts(dict):
     """Tokens of a word after a space, counted once for each word; at most ``limit`` words are remembered."""
 
-    def __init__(self, encoding: tiktoken.Encoding, limit: int = 500_000):
+    def __init__(self, encoding: tiktoken.Encoding, limit: int = 100_000):
         super().__init__()
         self.encoding, self.limit = encoding, limit
 
