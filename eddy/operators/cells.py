@@ -120,6 +120,29 @@ def multi_range_value_counts(cells: DataFrame, requests: DataFrame,
             .agg(F.count(F.lit(1)).alias("cnt")))
 
 
+def change_feed(cells: DataFrame, since: int) -> DataFrame:
+    """The cells whose live value differs from what it was at version ``since``.
+
+    ``change`` is ``insert``, ``update`` or ``delete``; ``version`` is the cell's newest, that of the
+    delete marker for a delete. Both views come from one aggregate.
+    """
+    stored = F.struct(F.col("version").alias("version"), F.col("value").isNull().alias("deleted"),
+                      F.col("value").alias("value"))
+    both = cells.groupBy(*CELL_KEY).agg(F.max(F.when(F.col("version") <= since, stored)).alias("old"),
+                                        F.max(stored).alias("new"))
+    old, new = F.col("old.value"), F.col("new.value")
+    change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+    return both.where(~old.eqNullSafe(new)).select(
+        *CELL_KEY, change.alias("change"), old.alias("old_value"), new.alias("new_value"),
+        F.col("new.version").alias("version"))
+
+
+def apply_changes(copy: DataFrame, changes: DataFrame) -> DataFrame:
+    """``copy`` (cell key and ``value``) brought up to date; applying the same changes again alters nothing."""
+    written = changes.where(F.col("change") != "delete").select(*CELL_KEY, F.col("new_value").alias("value"))
+    return copy.select(*CELL_KEY, "value").join(changes, CELL_KEY, "left_anti").unionByName(written)
+
+
 def row_view(cells: DataFrame, family: str = "cf", key_qualifier: str = "key",
              count_qualifier: str = "count") -> DataFrame:
     """One row per row key: the text of the key cell and the 8-byte count cell, side by side."""

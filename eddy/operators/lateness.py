@@ -21,12 +21,13 @@ final flush; a stream runs the same step once per micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.operators.prefix import prefix_aggregate
+from eddy.operators.prefix import prefix_aggregate, prefix_aggregates
 
 ON_TIME = "on_time"
 LATE = "late"
@@ -80,7 +81,23 @@ def classify(readings: DataFrame, params: LatenessParams = DEFAULT_PARAMS,
     ``readings`` needs ``seq`` (unique arrival order) and ``ts_ms``. Comparisons
     are done in DECIMAL so extreme timestamps cannot overflow.
     """
-    df = with_max_before(readings, prior_max)
+    return _with_status(with_max_before(readings, prior_max), params)
+
+
+def classify_feeds(readings: DataFrame, feeds: Sequence[str], params: LatenessParams = DEFAULT_PARAMS) -> DataFrame:
+    """As :func:`classify`, for readings of several ``feeds`` that are read together.
+
+    Event time is that of the slowest feed: ``max_before`` is the smallest, over the feeds, of the
+    largest ``ts_ms`` a feed has sent before. It is null until every feed has sent a reading.
+    """
+    seen = {f"__feed{i}": ("max", F.when(F.col("feed") == feed, F.col("ts_ms"))) for i, feed in enumerate(feeds)}
+    df = prefix_aggregates(readings, seen, ["seq"])
+    every = F.array(*seen)
+    slowest = F.when(F.forall(every, lambda t: t.isNotNull()), F.array_min(every))
+    return _with_status(df.withColumn("max_before", slowest).drop(*seen), params)
+
+
+def _with_status(df: DataFrame, params: LatenessParams) -> DataFrame:
     ws = window_start("ts_ms", params.window_ms)
     wm = _dec(F.col("max_before")) - params.disorder_ms
     last = _dec(F.col("window_start")) + (params.window_ms - 1)
@@ -279,6 +296,51 @@ def window_min_by(readings: DataFrame, size_ms: int = 15_000) -> DataFrame:
                     "n_readings"))
 
 
+def accepted_min_by(classified: DataFrame) -> DataFrame:
+    """Per word and tumbling window, the smallest count among the readings that were not too late.
+
+    Adds ``n``, the readings that count, and ``n_late``, the late ones among them.
+    """
+    return (classified.where(F.col("status") != TOO_LATE).groupBy("word", "window_start")
+            .agg(F.min(_winner()).alias("w"), F.count(F.lit(1)).alias("n"),
+                 F.count(F.when(F.col("status") == LATE, 1)).alias("n_late"))
+            .select("word", "window_start", F.col("w.cnt").alias("cnt"), F.col("w.ts_ms").alias("ts_ms"),
+                    F.col("w.seq").alias("winner_seq"), "n", "n_late"))
+
+
+def with_open_windows(readings: DataFrame, size_ms: int, slide_ms: int, disorder_ms: int,
+                      allowance_ms: int) -> DataFrame:
+    """Add ``pane``, the newest sliding window a reading lies in, and ``n_open``, in how many it counts.
+
+    A reading counts in those of its windows whose end and allowance the watermark has not passed.
+    These are always its newest ones. With ``n_open`` 0 it belongs to the side output.
+    """
+    df = with_max_before(readings).withColumn("pane", window_start("ts_ms", slide_ms))
+    left = _dec(F.col("pane")) + (size_ms - 1 + allowance_ms + disorder_ms) - _dec(F.col("max_before"))
+    windows = F.lit(size_ms // slide_ms)
+    n_open = F.when(F.col("max_before").isNull(), windows) \
+        .otherwise(F.greatest(F.lit(0), F.least(windows, F.ceil(left / slide_ms))))
+    return df.withColumn("n_open", n_open.cast("int")).drop("max_before")
+
+
+def open_sliding_min_by(opened: DataFrame, slide_ms: int) -> DataFrame:
+    """Per word and sliding window, the readings that count in it: number, exact sum and smallest count.
+
+    ``opened`` comes from :func:`with_open_windows`. Readings are combined per pane and number of open
+    windows first, so only these partial results are spread over the windows.
+    """
+    panes = (opened.where(F.col("n_open") > 0).groupBy("word", "pane", "n_open")
+             .agg(F.min(_winner()).alias("w"), F.count(F.lit(1)).alias("n"),
+                  F.sum(F.col("cnt").cast("decimal(38,0)")).alias("s")))
+    back = F.explode(F.sequence(F.lit(0), F.col("n_open") - 1))
+    spread = panes.withColumn("back", back) \
+        .withColumn("window_start", F.try_subtract(F.col("pane"), F.col("back").cast("bigint") * slide_ms))
+    return (spread.groupBy("word", "window_start")
+            .agg(F.sum("n").alias("n"), F.sum("s").alias("sum_cnt"), F.min("w").alias("w"))
+            .select("word", "window_start", "n", "sum_cnt", F.col("w.cnt").alias("cnt"),
+                    F.col("w.ts_ms").alias("ts_ms"), F.col("w.seq").alias("winner_seq")))
+
+
 def watermark_progress(readings: DataFrame, params: LatenessParams = DEFAULT_PARAMS) -> DataFrame:
     """The readings after which the watermark advances: ``seq, ts_ms, watermark``.
 

@@ -22,7 +22,8 @@ shuffled again. Callers whose order keys span a bounded range per partition
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,35 +43,63 @@ def _combine(how: str, earlier: Column, later: Column) -> Column:
             .otherwise(earlier + later))
 
 
-def _exclusive(df: DataFrame, parts: list[str], order: list[str], value: str, how: str,
-               out: str, block_bits: int, levels: int, depth: int) -> DataFrame:
-    agg = _AGGREGATES[how]
+class _Prefix(NamedTuple):
+    """One aggregate over earlier rows: its kind, the column it reads and the one it adds."""
+
+    how: str
+    value: str
+    out: str
+
+
+def _exclusive(df: DataFrame, parts: list[str], order: list[str], wanted: list[_Prefix],
+               block_bits: int, levels: int, depth: int) -> DataFrame:
     if levels == 0:
         frame = Window.partitionBy(*parts).orderBy(*order) \
             .rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, agg(value).over(frame))
+        return df.withColumns({w.out: _AGGREGATES[w.how](w.value).over(frame) for w in wanted})
 
     block = f"__eddy_blk{depth}"
-    inside = f"__eddy_in{depth}"
-    before = f"__eddy_before{depth}"
-    block_value = f"__eddy_val{depth}"
+    inside = [f"__eddy_in{depth}_{i}" for i in range(len(wanted))]
+    above = [_Prefix(w.how, f"__eddy_val{depth}_{i}", f"__eddy_before{depth}_{i}") for i, w in enumerate(wanted)]
     df = df.withColumn(block, F.shiftright(F.col(order[0]).cast("bigint"), block_bits))
     frame = Window.partitionBy(*parts, block).orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    df = df.withColumn(inside, agg(value).over(frame))
+    df = df.withColumns({c: _AGGREGATES[w.how](w.value).over(frame) for c, w in zip(inside, wanted)})
 
-    summary = df.groupBy(*parts, block).agg(agg(value).alias(block_value))
+    summary = df.groupBy(*parts, block).agg(
+        *[_AGGREGATES[w.how](w.value).alias(a.value) for a, w in zip(above, wanted)])
     if depth == 0 and levels > 1:
         # One row per block, read by every level above: written once, so the
         # input is not scanned and aggregated again for each of them.
         summary = materialize(summary)
-    summary = _exclusive(summary, parts, [block], block_value, how, before,
-                         block_bits, levels - 1, depth + 1)
-    summary = summary.select(*parts, block, before)
+    summary = _exclusive(summary, parts, [block], above, block_bits, levels - 1, depth + 1)
+    summary = summary.select(*parts, block, *[a.out for a in above])
 
     joined = df.join(summary, on=[*parts, block], how="left")
-    return (joined.withColumn(out, _combine(how, F.col(before), F.col(inside)))
-            .drop(block, inside, before))
+    return (joined.withColumns({w.out: _combine(w.how, F.col(a.out), F.col(c))
+                                for w, a, c in zip(wanted, above, inside)})
+            .drop(block, *inside, *[a.out for a in above]))
+
+
+def prefix_aggregates(df: DataFrame, wanted: Mapping[str, tuple[str, Column | str]], order_by: Sequence[str],
+                      partition_by: Sequence[str] = (), inclusive: bool = False,
+                      block_bits: int = 20, levels: int = 2) -> DataFrame:
+    """Several aggregates over earlier rows in one pass: ``wanted`` maps each new column to ``(how, value)``.
+
+    See :func:`prefix_aggregate` for the rest.
+    """
+    for how, _ in wanted.values():
+        if how not in _AGGREGATES:
+            raise ValueError(f"unsupported aggregate {how!r}")
+    read = {out: f"__eddy_value_{i}" for i, out in enumerate(wanted)}
+    work = df.withColumns({read[out]: F.col(value) if isinstance(value, str) else value
+                           for out, (_, value) in wanted.items()})
+    result = _exclusive(work, list(partition_by), list(order_by),
+                        [_Prefix(how, read[out], out) for out, (how, _) in wanted.items()], block_bits, levels, 0)
+    if inclusive:
+        result = result.withColumns({out: _combine(how, F.col(out), F.col(read[out]))
+                                     for out, (how, _) in wanted.items()})
+    return result.drop(*read.values())
 
 
 def prefix_aggregate(df: DataFrame, value: Column | str, how: str, order_by: Sequence[str],
@@ -84,13 +113,4 @@ def prefix_aggregate(df: DataFrame, value: Column | str, how: str, order_by: Seq
     cut into blocks). Partition columns must not be null. The aggregate over no
     rows is null.
     """
-    if how not in _AGGREGATES:
-        raise ValueError(f"unsupported aggregate {how!r}")
-    parts = list(partition_by)
-    order = list(order_by)
-    value_col = "__eddy_value"
-    work = df.withColumn(value_col, F.col(value) if isinstance(value, str) else value)
-    result = _exclusive(work, parts, order, value_col, how, out, block_bits, levels, 0)
-    if inclusive:
-        result = result.withColumn(out, _combine(how, F.col(out), F.col(value_col)))
-    return result.drop(value_col)
+    return prefix_aggregates(df, {out: (how, value)}, order_by, partition_by, inclusive, block_bits, levels)

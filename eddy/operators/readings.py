@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions.readings import millis_to_timestamp, reading_fields
 
 
-def load_readings(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Accepted lines as ``seq, word, cnt, ts_ms, ts``; repeated lines stay separate readings."""
+def load_readings(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
+    """Accepted lines as ``seq, word, cnt, ts_ms, ts`` and ``keep``; repeated lines stay separate readings."""
     f = reading_fields(F.col(line_col))
     return (lines.where(f["accepted"])
             .select("seq", f["word"].alias("word"), f["cnt"].alias("cnt"), f["ts_ms"].alias("ts_ms"),
-                    millis_to_timestamp(f["ts_ms"]).alias("ts")))
+                    millis_to_timestamp(f["ts_ms"]).alias("ts"), *keep))
 
 
 def rejected_readings(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.text import body_lines, decode_utf8, is_valid_utf8, tokens
@@ -46,6 +46,21 @@ def running_token_counts(tokens_df: DataFrame, order_by: Sequence[str],
     return out
 
 
+def running_file_counts(tokens_df: DataFrame) -> DataFrame:
+    """After every token of landed files, that token's count so far: by file, then line, then position.
+
+    Tokens are numbered within their file, and each file adds the word's count over earlier files. A word
+    that every file holds is therefore split by file.
+    """
+    words = tokens_df.withColumnRenamed("token", "word")
+    per_file = words.groupBy("word", "file_id").agg(F.count(F.lit(1)).alias("n"))
+    earlier = prefix_aggregate(per_file, "n", "sum", ["file_id"], partition_by=["word"], out="before") \
+        .select("word", "file_id", "before")
+    inside = F.row_number().over(Window.partitionBy("word", "file_id").orderBy("line_no", "pos"))
+    return (words.withColumn("inside", inside).join(earlier, ["word", "file_id"])
+            .withColumn("cnt", F.coalesce("before", F.lit(0)) + F.col("inside")).drop("before", "inside"))
+
+
 def topic_lines(messages: DataFrame) -> DataFrame:
     """``partition, offset, timestamp, line`` for every message with a value; keys are ignored."""
     return (messages.where(F.col("value").isNotNull())
@@ -60,7 +75,7 @@ def redelivered(files: DataFrame) -> DataFrame:
     """
     keyed = files.select("file_id", "path", F.octet_length("body").alias("n"),
                          F.sha2(F.col("body"), 256).alias("digest"))
-    first = keyed.groupBy("path", "n", "digest").agg(F.min("file_id").alias("first_file_id"))
-    return (keyed.join(first, ["path", "n", "digest"])
-            .where(F.col("file_id") > F.col("first_file_id"))
+    firsts = prefix_aggregate(keyed, "file_id", "min", ["file_id"], partition_by=["path", "n", "digest"],
+                              out="first_file_id", levels=1)
+    return (firsts.where(F.col("file_id") > F.col("first_file_id"))
             .select("file_id", "path", "first_file_id"))

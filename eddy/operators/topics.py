@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions.text import is_valid_utf8
+from eddy.operators.prefix import prefix_aggregate
 
 
 def compacted_view(messages: DataFrame) -> DataFrame:
@@ -49,9 +50,10 @@ def duplicate_values(messages: DataFrame) -> DataFrame:
              .select("partition", "offset",
                      F.coalesce(F.sha2(F.col("key"), 256), F.lit("-")).alias("k"),
                      F.octet_length("value").alias("n"), F.sha2(F.col("value"), 256).alias("v")))
-    first = keyed.groupBy("partition", "k", "n", "v").agg(F.min("offset").alias("first_offset"))
-    return (keyed.join(first, ["partition", "k", "n", "v"])
-            .where(F.col("offset") > F.col("first_offset"))
+    # The copies of one value are split by offset, so a value sent over and over stays in no single task.
+    firsts = prefix_aggregate(keyed, "offset", "min", ["offset"], partition_by=["partition", "k", "n", "v"],
+                              out="first_offset", levels=1)
+    return (firsts.where(F.col("offset") > F.col("first_offset"))
             .select("partition", "offset", "first_offset"))
 
 

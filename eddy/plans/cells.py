@@ -99,6 +99,11 @@ def upsert_and_range_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.range_value_counts(combined, FAMILY, QUALIFIER, START_ROW, STOP_ROW)
 
 
+def cell_change_feed(spark: SparkSession, tables_dir: str, since: int = 1772411400000) -> DataFrame:
+    """What to insert, update or delete in a copy of the table that was made at version ``since``."""
+    return C.change_feed(read_table(spark, tables_dir, "cells"), since)
+
+
 def word_count_upsert_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest count of every word, newest send wins."""
     return U.latest_per_word(read_table(spark, tables_dir, "count_updates"))
@@ -153,3 +158,21 @@ SELECT row_key, 'cf', 'count', unhex(lpad(printf('%x', cnt), 16, '0')), version
 WORD_COUNT_UPSERT_TABLE_SQL = """
 SELECT word, arg_max(cnt, seq) AS cnt, max(seq) AS seq FROM count_updates GROUP BY word
 """
+
+CELL_CHANGE_FEED_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier
+                               ORDER BY version DESC, value IS NULL DESC, value DESC) AS rk
+  FROM cells),
+ranked_before AS (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier
+                               ORDER BY version DESC, value IS NULL DESC, value DESC) AS rk
+  FROM cells WHERE version <= 1772411400000)
+SELECT n.row_key, n.family, n.qualifier,
+       CASE WHEN o.value IS NULL THEN 'insert' WHEN n.value IS NULL THEN 'delete' ELSE 'update' END AS change,
+       o.value AS old_value, n.value AS new_value, n.version
+FROM (SELECT * FROM ranked WHERE rk = 1) n
+LEFT JOIN (SELECT * FROM ranked_before WHERE rk = 1) o
+  ON n.row_key = o.row_key AND n.family = o.family AND n.qualifier = o.qualifier
+WHERE n.value IS DISTINCT FROM o.value
+"""

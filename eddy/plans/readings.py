@@ -8,6 +8,8 @@ end-of-input flush.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,6 +104,24 @@ def upsert_emissions(emissions: DataFrame) -> DataFrame:
                     "n_emissions"))
 
 
+FEEDS = ("feed-1", "feed-2", "feed-3", "feed-4", "feed-5", "feed-6")
+
+
+def multi_feed_window_min(spark: SparkSession, tables_dir: str, feeds: Sequence[str] = FEEDS,
+                          params: L.LatenessParams = L.DEFAULT_PARAMS) -> DataFrame:
+    """Windowed minimum over several feeds whose event time advances with the slowest of them."""
+    lines = read_table(spark, tables_dir, "feed_lines")
+    return L.accepted_min_by(L.classify_feeds(_load(lines, keep=["feed"]), feeds, params))
+
+
+def stream_sliding_min_by(spark: SparkSession, tables_dir: str, disorder_ms: int = 3_000,
+                          allowance_ms: int = 30_000) -> DataFrame:
+    """Smallest count per word and 5-minute window every 10 s; a late reading counts in the windows still open."""
+    opened = L.with_open_windows(readings_of(spark, tables_dir), SLIDE_SIZE_MS, SLIDE_EVERY_MS,
+                                 disorder_ms, allowance_ms)
+    return L.open_sliding_min_by(opened, SLIDE_EVERY_MS)
+
+
 def labelled_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The job's two outputs as labelled text lines (``count> w : 3``, ``outputTag> w : 3``)."""
     classified = materialize(L.classify(readings_of(spark, tables_dir)))
@@ -403,3 +423,29 @@ ranked AS (
   SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY n DESC, word) AS rank FROM counts)
 SELECT hour_start, rank::INTEGER AS rank, word, n FROM ranked WHERE rank <= 10
 """
+
+MULTI_FEED_WINDOW_MIN_SQL = _PARSED_SQL.replace("reading_lines", "feed_lines") + """,
+readings AS (
+  SELECT p.seq, word, cnt, ts_ms, feed, ts_ms - (((ts_ms % 15000) + 15000) % 15000) AS window_start
+  FROM parsed p JOIN feed_lines l ON p.seq = l.seq WHERE reason IS NULL),
+seen AS (
+  SELECT *, max(ts_ms) FILTER (feed = 'feed-1') OVER earlier AS a, max(ts_ms) FILTER (feed = 'feed-2') OVER earlier AS b,
+         max(ts_ms) FILTER (feed = 'feed-3') OVER earlier AS c, max(ts_ms) FILTER (feed = 'feed-4') OVER earlier AS d,
+         max(ts_ms) FILTER (feed = 'feed-5') OVER earlier AS e, max(ts_ms) FILTER (feed = 'feed-6') OVER earlier AS f
+  FROM readings WINDOW earlier AS (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+marked AS (
+  SELECT *, CASE WHEN a + b + c + d + e + f IS NOT NULL THEN least(a, b, c, d, e, f) - 3000 END AS watermark FROM seen)
+SELECT word, window_start, arg_min(cnt, (cnt, seq)) AS cnt, arg_min(ts_ms, (cnt, seq)) AS ts_ms,
+       arg_min(seq, (cnt, seq)) AS winner_seq, count(*) AS n,
+       count(*) FILTER (watermark >= window_start + 14999) AS n_late
+FROM marked WHERE watermark IS NULL OR watermark < window_start + 44999 GROUP BY word, window_start
+"""
+
+STREAM_SLIDING_MIN_BY_SQL = _READINGS_SQL + """,
+windows AS (
+  SELECT s.*, ts_ms - (((ts_ms % 10000) + 10000) % 10000) - 10000 * k AS start
+  FROM status s, range(30) AS r(k))
+SELECT word, start AS window_start, count(*) AS n, sum(cnt)::DECIMAL(38,0) AS sum_cnt,
+       arg_min(cnt, (cnt, seq)) AS cnt, arg_min(ts_ms, (cnt, seq)) AS ts_ms, arg_min(seq, (cnt, seq)) AS winner_seq
+FROM windows WHERE watermark IS NULL OR watermark < start + 329999 GROUP BY word, start
+"""

@@ -15,8 +15,10 @@ from eddy.operators import topics as K
 from eddy.operators import upserts as U
 from eddy.operators import windows as W
 from eddy.operators.approx import distinct_estimate
+from eddy.operators.history import with_occurrences
 from eddy.operators.prefix import prefix_aggregate
 from eddy.plans import files as file_jobs
+from eddy.plans.readings import readings_of
 from eddy.sources.tables import read_table
 
 TOPIC = "text-feed"
@@ -42,6 +44,13 @@ def topic_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.token_counts(_topic_tokens(spark, tables_dir))
 
 
+def reading_topic_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each reading, how often and when last its word had occurred in the topic by the reading's time."""
+    tokens = _topic_tokens(spark, tables_dir).select(F.col("token").alias("word"), "timestamp")
+    readings = readings_of(spark, tables_dir).select("seq", "word", "ts_ms")
+    return with_occurrences(readings, tokens).select("seq", "word", "ts_ms", "n_seen", "last_seen")
+
+
 def topic_invalid_utf8(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages whose value is not valid UTF-8."""
     return K.invalid_values(_messages(spark, tables_dir))

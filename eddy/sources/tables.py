@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 SCHEMAS = {
     # One row per line received on the readings feed.
     "reading_lines": "seq bigint, line string",
+    # One row per line received on one of several readings feeds.
+    "feed_lines": "seq bigint, feed string, line string",
     # One row per text file that landed in the folder.
     "line_files": "file_id bigint, path string, arrived_at timestamp, body binary",
     # One row per topic message, in the source's row layout.

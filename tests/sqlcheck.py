@@ -7,7 +7,8 @@ import os
 
 import duckdb
 
-TABLES = ["reading_lines", "line_files", "topic_messages", "cells", "count_updates", "scan_ranges"]
+TABLES = ["reading_lines", "line_files", "topic_messages", "cells", "count_updates", "scan_ranges",
+          "feed_lines"]
 
 
 def duck_rows(sql: str, folder: str) -> list[tuple]:

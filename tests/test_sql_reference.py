@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eddy.plans import readings, topics
+from eddy.plans import cells, readings, topics
 from tests.sqlcheck import assert_same
 
 CASES = [
@@ -26,6 +26,9 @@ CASES = [
     (readings.reading_count_totals, readings.READING_COUNT_TOTALS_SQL),
     (readings.reading_running_sum, readings.READING_RUNNING_SUM_SQL),
     (readings.hourly_top_words, readings.HOURLY_TOP_WORDS_SQL),
+    (readings.multi_feed_window_min, readings.MULTI_FEED_WINDOW_MIN_SQL),
+    (readings.stream_sliding_min_by, readings.STREAM_SLIDING_MIN_BY_SQL),
+    (cells.cell_change_feed, cells.CELL_CHANGE_FEED_SQL),
     (topics.topic_partition_stats, topics.TOPIC_PARTITION_STATS_SQL),
     (topics.topic_key_counts, topics.TOPIC_KEY_COUNTS_SQL),
     (topics.topic_compacted_view, topics.TOPIC_COMPACTED_VIEW_SQL),
