@@ -54,16 +54,18 @@ def sliding(df: DataFrame, keys: Sequence[str], time_col: str, size: int, slide:
 
 
 def sessions(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
-             bucket_aggs: Sequence[Column], session_aggs: Sequence[Column]) -> DataFrame:
+             bucket_aggs: Sequence[Column], session_aggs: Sequence[Column],
+             last_col: str | None = None) -> DataFrame:
     """Sessions per key: maximal runs whose consecutive times differ by at most ``gap``.
 
     ``bucket_aggs`` aggregate raw rows per (key, gap-sized bucket);
     ``session_aggs`` combine bucket results per session. Output has
-    ``session_start`` (first time) and ``session_end`` (last time + gap).
+    ``session_start`` (first time) and ``session_end`` (last time + gap). Rows that
+    stand for several times have the last of them in ``last_col``; both lie in one bucket.
     """
     t = F.col(time_col)
     buckets = (df.groupBy(*keys, floor_to(t, gap).alias("__bucket"))
-               .agg(F.min(t).alias("__first"), F.max(t).alias("__last"), *bucket_aggs))
+               .agg(F.min(t).alias("__first"), F.max(last_col or time_col).alias("__last"), *bucket_aggs))
     along = Window.partitionBy(*keys).orderBy("__bucket")
     gap_before = (F.col("__first").cast("decimal(20,0)")
                   - F.lag("__last").over(along).cast("decimal(20,0)"))

@@ -1,4 +1,4 @@
-"""Streaming ingestion: landed files and topic messages into lines, and windowed token counts.
+"""Streaming ingestion: landed files and topic messages into lines.
 
 Each job writes one folder per micro-batch in overwrite mode under its output
 folder, so a replayed batch rewrites the same files, and resumes from its
@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eddy.functions.text import body_lines, tokens
+from eddy.functions.text import body_lines
 from eddy.operators.text import topic_lines
-from eddy.streaming.totals import use_rocksdb_state
 
 
 def _start(df: DataFrame, out_dir: str, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
@@ -45,42 +44,6 @@ def start_topic_ingest(messages: DataFrame, out_dir: str, checkpoint: str, topic
     return _start(topic_lines(messages), out_dir, checkpoint, available_now)
 
 
-def start_sliding_word_count(files: DataFrame, out_dir: str, checkpoint: str, delay: str = "10 minutes",
-                             size: str = "5 minutes", slide: str = "10 seconds",
-                             available_now: bool = True) -> StreamingQuery:
-    """Token counts per word in sliding windows of file arrival time, emitted once per closed window.
-
-    Arrival time is the event time, with a watermark ``delay`` behind the
-    latest arrival seen; files arriving later than that are dropped.
-    """
-    use_rocksdb_state(files.sparkSession)
-    toks = (files.select("arrived_at", F.explode(body_lines(F.col("body"))).alias("line"))
-            .select("arrived_at", F.explode(tokens(F.col("line"))).alias("word")))
-    counts = (toks.withWatermark("arrived_at", delay)
-              .groupBy("word", F.window("arrived_at", size, slide).alias("w"))
-              .agg(F.count(F.lit(1)).alias("cnt"))
-              .select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt"))
-    return _start(counts, out_dir, checkpoint, available_now)
-
-
-def start_session_word_count(files: DataFrame, out_dir: str, checkpoint: str, delay: str = "10 minutes",
-                             gap: str = "30 minutes", available_now: bool = True) -> StreamingQuery:
-    """Per-word activity sessions of file arrival time, emitted once each session has closed.
-
-    Sessions end one gap after their last token; a session is written when
-    the watermark (``delay`` behind the latest arrival) passes its end.
-    """
-    use_rocksdb_state(files.sparkSession)
-    toks = (files.select("arrived_at", F.explode(body_lines(F.col("body"))).alias("line"))
-            .select("arrived_at", F.explode(tokens(F.col("line"))).alias("word")))
-    sessions = (toks.withWatermark("arrived_at", delay)
-                .groupBy("word", F.session_window("arrived_at", gap).alias("s"))
-                .agg(F.count(F.lit(1)).alias("cnt"))
-                .select("word", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                        "cnt"))
-    return _start(sessions, out_dir, checkpoint, available_now)
-
-
 def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
     """Everything the job has written so far."""
     return spark.read.parquet(out_dir).drop("batch")

@@ -185,26 +185,53 @@ def test_keyed_table_compaction(spark, scratch):
     assert _sorted(table.read()) == [("a", 10), ("b", 20), ("c", 30)]
 
 
-def test_watermarked_window_stats(spark, tiny_dir, scratch):
-    """Windows closed by Spark's watermark equal the batch windows (the delay covers all disorder)."""
+def test_stream_windows_equal_batch_windows(spark, tiny_dir, scratch):
+    """Chunks arrive out of order and one batch is replayed; late rows and open windows are all there."""
     from eddy.streaming import windows as SW
 
-    lines = read_table(spark, tiny_dir, "reading_lines")
-    drop = os.path.join(scratch, "drop")
-    for chunk in _drop_chunks(lines, "seq", 4):
+    drop, out = os.path.join(scratch, "drop"), os.path.join(scratch, "panes")
+    chunks = list(_drop_chunks(read_table(spark, tiny_dir, "reading_lines"), "seq", 4))
+    for chunk in (chunks[i] for i in (2, 0, 3, 1)):
+        chunk.coalesce(1).write.mode("append").parquet(drop)
+    checkpoint = os.path.join(scratch, "ckpt")
+
+    def run():
+        SW.start_reading_panes(streams.table_drops(spark, drop, "reading_lines", 1), out, checkpoint).awaitTermination()
+
+    run()
+    # Without its commit mark the last batch runs again.
+    for mark in ("3", ".3.crc"):
+        os.remove(os.path.join(checkpoint, "commits", mark))
+    run()
+    winner = ["word", "window_start", "cnt", "ts_ms", "winner_seq", "n_readings"]
+    sliding = SW.sliding_windows(spark, out, 300_000, 10_000)
+    assert _sorted(sliding.select("word", "window_start", "window_end", "n", "sum_cnt")) == \
+        _sorted(reading_jobs.sliding_window_sum(spark, tiny_dir))
+    assert _sorted(sliding.withColumnRenamed("n", "n_readings").select(*winner)) == \
+        _sorted(reading_jobs.sliding_window_min_by(spark, tiny_dir))
+    assert _sorted(SW.sliding_windows(spark, out, 15_000, 15_000).withColumnRenamed("n", "n_readings").select(*winner)) == \
+        _sorted(reading_jobs.window_min_by(spark, tiny_dir))
+    sessions = SW.session_windows(spark, out, 1_800_000)
+    assert _sorted(sessions.select("word", "session_start", "session_end", "n", "sum_cnt")) == \
+        _sorted(reading_jobs.session_window_stats(spark, tiny_dir))
+    winner[1] = "session_start"
+    assert _sorted(sessions.withColumnRenamed("n", "n_readings").select(*winner)) == \
+        _sorted(reading_jobs.session_window_min_by(spark, tiny_dir))
+
+
+def test_stream_token_windows_equal_batch_windows(spark, odd_dir, scratch):
+    from eddy.streaming import windows as SW
+
+    drop, out = os.path.join(scratch, "files"), os.path.join(scratch, "panes")
+    for chunk in reversed(list(_drop_chunks(read_table(spark, odd_dir, "line_files"), "file_id", 3))):
         chunk.coalesce(1).write.mode("append").parquet(drop)
-    cases = [("tumbling", SW.tumbling(), reading_jobs.tumbling_window_stats, "window_start"),
-             ("sliding", SW.sliding(), reading_jobs.sliding_window_sum, "window_start"),
-             ("session", SW.session(), reading_jobs.session_window_stats, "session_start")]
-    for name, window, batch_job, start_col in cases:
-        out = os.path.join(scratch, name)
-        SW.start_window_stats(streams.table_drops(spark, drop, "reading_lines", 1), window, "10 minutes",
-                              out, os.path.join(scratch, f"ckpt-{name}")).awaitTermination()
-        got = {(r.word, r.window_start): (r.n, int(r.sum_cnt)) for r in SW.read_window_stats(spark, out).collect()}
-        want = {(r.word, r[start_col]): (r.n, int(r.sum_cnt)) for r in batch_job(spark, tiny_dir).collect()}
-        assert got, name
-        for k, v in got.items():
-            assert want.get(k) == v, (name, k)
+    SW.start_token_panes(streams.table_drops(spark, drop, "line_files", 1), out,
+                         os.path.join(scratch, "ckpt")).awaitTermination()
+    for got, want, start, end in (
+            (SW.sliding_windows(spark, out, 300_000_000, 10_000_000), file_jobs.sliding_word_count, "window_start", "window_end"),
+            (SW.session_windows(spark, out, 1_800_000_000), file_jobs.session_word_count, "session_start", "session_end")):
+        got = got.select("word", F.timestamp_micros(start).alias(start), F.timestamp_micros(end).alias(end), "n")
+        assert _sorted(got) == _sorted(want(spark, odd_dir))
 
 
 def test_ingest_streams(spark, odd_dir, scratch):
@@ -217,28 +244,13 @@ def test_ingest_streams(spark, odd_dir, scratch):
         chunk.coalesce(1).write.mode("append").parquet(fdrop)
     for chunk in _drop_chunks(msgs, "offset", 3):
         chunk.coalesce(1).write.mode("append").parquet(mdrop)
-    lines_out, topic_out, slide_out = (os.path.join(scratch, d) for d in ("lines", "topic", "slide"))
+    lines_out, topic_out = (os.path.join(scratch, d) for d in ("lines", "topic"))
     ingest.start_line_ingest(streams.table_drops(spark, fdrop, "line_files", 1), lines_out,
                              os.path.join(scratch, "c1"), id_col="file_id").awaitTermination()
     assert _sorted(ingest.read_batches(spark, lines_out)) == _sorted(file_jobs.line_ingest(spark, odd_dir))
     ingest.start_topic_ingest(streams.table_drops(spark, mdrop, "topic_messages", 1), topic_out,
                               os.path.join(scratch, "c2"), topic="text-feed").awaitTermination()
     assert _sorted(ingest.read_batches(spark, topic_out)) == _sorted(topic_jobs.topic_ingest(spark, odd_dir))
-    ingest.start_sliding_word_count(streams.table_drops(spark, fdrop, "line_files", 1), slide_out,
-                                    os.path.join(scratch, "c3")).awaitTermination()
-    got = {(r.word, r.window_start): r.cnt for r in ingest.read_batches(spark, slide_out).collect()}
-    want = {(r.word, r.window_start): r.cnt for r in file_jobs.sliding_word_count(spark, odd_dir).collect()}
-    assert got
-    assert all(want.get(k) == v for k, v in got.items())
-    session_out = os.path.join(scratch, "sessions")
-    ingest.start_session_word_count(streams.table_drops(spark, fdrop, "line_files", 1), session_out,
-                                    os.path.join(scratch, "c4")).awaitTermination()
-    got_s = {(r.word, r.session_start): (r.session_end, r.cnt)
-             for r in ingest.read_batches(spark, session_out).collect()}
-    want_s = {(r.word, r.session_start): (r.session_end, r.cnt)
-              for r in file_jobs.session_word_count(spark, odd_dir).collect()}
-    assert got_s
-    assert all(want_s.get(k) == v for k, v in got_s.items())
 
 
 def test_load_readings_job(spark, odd_dir, scratch):
