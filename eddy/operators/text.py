@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions.text import body_lines, decode_utf8, is_valid_utf8, tokens
@@ -49,16 +49,9 @@ def running_token_counts(tokens_df: DataFrame, order_by: Sequence[str],
 def running_file_counts(tokens_df: DataFrame) -> DataFrame:
     """After every token of landed files, that token's count so far: by file, then line, then position.
 
-    Tokens are numbered within their file, and each file adds the word's count over earlier files. A word
-    that every file holds is therefore split by file.
+    A word that every file holds is split into blocks of 256 consecutive file ids.
     """
-    words = tokens_df.withColumnRenamed("token", "word")
-    per_file = words.groupBy("word", "file_id").agg(F.count(F.lit(1)).alias("n"))
-    earlier = prefix_aggregate(per_file, "n", "sum", ["file_id"], partition_by=["word"], out="before") \
-        .select("word", "file_id", "before")
-    inside = F.row_number().over(Window.partitionBy("word", "file_id").orderBy("line_no", "pos"))
-    return (words.withColumn("inside", inside).join(earlier, ["word", "file_id"])
-            .withColumn("cnt", F.coalesce("before", F.lit(0)) + F.col("inside")).drop("before", "inside"))
+    return running_token_counts(tokens_df, ["file_id", "line_no", "pos"], block_bits=8)
 
 
 def topic_lines(messages: DataFrame) -> DataFrame:
