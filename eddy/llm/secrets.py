@@ -3,7 +3,8 @@
 A byte-pair vocabulary has long tokens for what people write, so words and names take
 few tokens. Random strings fall apart into tokens of one or two characters. A long
 unbroken string with few characters per token is therefore likely a key or password,
-unless it is a known kind of digest or identifier.
+unless it is a known kind of digest or identifier. Where readable words precede a key in
+the same string, as in a path, the parts between separators are judged as well.
 """
 
 from __future__ import annotations
@@ -27,6 +28,11 @@ _UNBROKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 # Digests of 128 to 512 bits in hexadecimal, UUIDs, and numbers with or without separators.
 _KNOWN = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
                     r"|(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})|[0-9+/_=-]+")
+_BETWEEN = re.compile(r"[^=]+=*")
+_PART = re.compile(r"[A-Za-z0-9]+")
+_KEY_LIKE = re.compile(r"[0-9]|[a-z][A-Z]")
+# Rare long words take a token for as few as 1.9 letters, so letters in the case of a word need fewer than other strings.
+_AS_WORD = 0.925
 
 
 def formed_spans(text: str) -> list[tuple[int, int, int]]:
@@ -39,14 +45,49 @@ def formed_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def _falls_apart(word: str, encoding: tiktoken.Encoding, chars_per_token: float) -> bool:
+    if not _KEY_LIKE.search(word):
+        chars_per_token *= _AS_WORD
+    return len(word) <= chars_per_token * len(encoding.encode_ordinary(word))
+
+
+def _stretches(word: str, encoding: tiktoken.Encoding, chars_per_token: float) -> list[tuple[int, int]]:
+    """Start and end of the neighbouring parts of a string that are no readable words."""
+    found = []
+    for field in _BETWEEN.finditer(word):
+        start = None
+        for part in _PART.finditer(word, *field.span()):
+            # Up to three characters are too few to tell; they belong to what surrounds them.
+            if len(part[0]) > 3 and not _falls_apart(part[0], encoding, chars_per_token):
+                start = None
+            elif start is None:
+                start = part.start()
+                found.append((start, part.end()))
+            else:
+                found[-1] = start, part.end()
+        if start is not None:
+            found[-1] = start, field.end()
+    return found
+
+
 def random_spans(text: str, encoding: tiktoken.Encoding, chars_per_token: float) -> list[tuple[int, int, int]]:
-    """Unbroken strings of letters and digits that take a token for every ``chars_per_token`` characters or fewer."""
+    """Unbroken strings, or parts of them, that take a token for every ``chars_per_token`` characters or fewer."""
     found = []
     for m in _UNBROKEN.finditer(text):
         word = m[0]
-        if not word.isalpha() and any(c.isdigit() for c in word) and not _KNOWN.fullmatch(word) \
+        if _KNOWN.fullmatch(word):
+            continue
+        if any(c.isdigit() for c in word) and not word.isdigit() \
                 and len(word) <= chars_per_token * len(encoding.encode_ordinary(word)):
             found.append((m.start(), 3, m.end()))
+            continue
+        for start, end in _stretches(word, encoding, chars_per_token):
+            part = word[start:end]
+            # Short words joined by hyphens may fall apart too; without a sign of a key only one long part counts.
+            parts = [(start, end)] if _KEY_LIKE.search(part) else [p.span() for p in _PART.finditer(word, start, end)]
+            found += [(m.start() + low, 3, m.start() + high) for low, high in parts
+                      if high - low >= 16 and not _KNOWN.fullmatch(word[low:high])
+                      and _falls_apart(word[low:high], encoding, chars_per_token)]
     return found
 
 
