@@ -17,6 +17,7 @@ from eddy.llm.pieces import Pieces, encoded_texts
 from eddy.llm.secrets import FORMS, secret_spans
 from eddy.llm.sharding import interleaved_shards
 from eddy.llm.simhash import simhash_groups
+from eddy.llm.storage import stored
 from eddy.llm.vocabulary import byte_pairs, token_count
 from eddy.llm.warc import register
 from eddy.session import new_run_dir
@@ -62,9 +63,19 @@ def passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents laid out in training sequences of 2048 tokens."""
-    docs = _table(spark, tables_dir, "documents")
-    return pack(docs, token_count(F.col("text"), byte_pairs()), F.xxhash64("text"))
+    """All documents laid out in training sequences of 2048 tokens, near-duplicates in different ones."""
+    return packed_apart(_table(spark, tables_dir, "documents"))
+
+
+def packed_apart(docs: DataFrame, capacity: int = 2048) -> DataFrame:
+    """Sequences of ``capacity`` tokens in which no two documents are near-duplicates or of one source."""
+    groups = simhash_groups(docs, words=4, max_bits=4).where("doc_id is not null") \
+        .groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    # Counted before the join, so that no text is shuffled.
+    counted = stored(docs.select(F.col("doc_id").cast("bigint"), "source", F.xxhash64("text").alias("same_text"),
+                                 token_count(F.col("text"), byte_pairs()).alias("tokens")))
+    placed = stored(counted.join(groups, "doc_id", "left"))
+    return pack(placed, F.col("tokens"), F.coalesce("component_id", "same_text"), capacity)
 
 
 def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
