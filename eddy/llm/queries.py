@@ -7,13 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.llm.articles import article_text
 from eddy.llm.batches import send_small_batches
 from eddy.llm.embeddings import linked_vectors
+from eddy.llm.infill import rearranged_pieces, restored_pieces, text_digests
 from eddy.llm.language import language_of, learn_profiles
 from eddy.llm.neighbours import nearest_neighbours
 from eddy.llm.packing import pack
 from eddy.llm.passages import repeated_passages
 from eddy.llm.pieces import Pieces, encoded_texts
+from eddy.llm.resampling import resampled
 from eddy.llm.secrets import FORMS, secret_spans
 from eddy.llm.sharding import interleaved_shards
 from eddy.llm.simhash import simhash_groups
@@ -136,3 +139,22 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, and whether they decode to the same text."""
     return encoded_texts(_table(spark, tables_dir, "documents"), Pieces())
+
+
+def articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every page as plain text, with its length in code points."""
+    send_small_batches(spark)
+    return _table(spark, tables_dir, "pages").select("page_id", "url", article_text(F.col("html")).alias("text")) \
+        .withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def infilled_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle and put back in order, as digests of both texts."""
+    send_small_batches(spark)
+    return text_digests(restored_pieces(rearranged_pieces(_table(spark, tables_dir, "documents"))))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words and word pairs resemble the benchmark's."""
+    send_small_batches(spark)
+    return resampled(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
