@@ -21,7 +21,7 @@ final flush; a stream runs the same step once per micro-batch.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -84,14 +84,19 @@ def classify(readings: DataFrame, params: LatenessParams = DEFAULT_PARAMS,
     return _with_status(with_max_before(readings, prior_max), params)
 
 
-def classify_feeds(readings: DataFrame, feeds: Sequence[str], params: LatenessParams = DEFAULT_PARAMS) -> DataFrame:
+def classify_feeds(readings: DataFrame, feeds: Sequence[str], params: LatenessParams = DEFAULT_PARAMS,
+                   prior_max: Mapping[str, int] | None = None) -> DataFrame:
     """As :func:`classify`, for readings of several ``feeds`` that are read together.
 
     Event time is that of the slowest feed: ``max_before`` is the smallest, over the feeds, of the
     largest ``ts_ms`` a feed has sent before. It is null until every feed has sent a reading.
+    ``prior_max`` holds the largest ``ts_ms`` of each feed in earlier batches.
     """
     seen = {f"__feed{i}": ("max", F.when(F.col("feed") == feed, F.col("ts_ms"))) for i, feed in enumerate(feeds)}
     df = prefix_aggregates(readings, seen, ["seq"])
+    for name, feed in zip(seen, feeds):
+        if feed in (prior_max or {}):
+            df = df.withColumn(name, F.greatest(F.col(name), F.lit(prior_max[feed]).cast("bigint")))
     every = F.array(*seen)
     slowest = F.when(F.forall(every, lambda t: t.isNotNull()), F.array_min(every))
     return _with_status(df.withColumn("max_before", slowest).drop(*seen), params)
@@ -309,13 +314,13 @@ def accepted_min_by(classified: DataFrame) -> DataFrame:
 
 
 def with_open_windows(readings: DataFrame, size_ms: int, slide_ms: int, disorder_ms: int,
-                      allowance_ms: int) -> DataFrame:
+                      allowance_ms: int, prior_max: int | None = None) -> DataFrame:
     """Add ``pane``, the newest sliding window a reading lies in, and ``n_open``, in how many it counts.
 
     A reading counts in those of its windows whose end and allowance the watermark has not passed.
     These are always its newest ones. With ``n_open`` 0 it belongs to the side output.
     """
-    df = with_max_before(readings).withColumn("pane", window_start("ts_ms", slide_ms))
+    df = with_max_before(readings, prior_max).withColumn("pane", window_start("ts_ms", slide_ms))
     left = _dec(F.col("pane")) + (size_ms - 1 + allowance_ms + disorder_ms) - _dec(F.col("max_before"))
     windows = F.lit(size_ms // slide_ms)
     n_open = F.when(F.col("max_before").isNull(), windows) \

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.operators import late_sessions as S
 from eddy.operators import lateness as L
 from eddy.operators import windows as W
 from eddy.operators.prefix import prefix_aggregate
@@ -122,6 +123,11 @@ def stream_sliding_min_by(spark: SparkSession, tables_dir: str, disorder_ms: int
     return L.open_sliding_min_by(opened, SLIDE_EVERY_MS)
 
 
+def stream_session_min_by(spark: SparkSession, tables_dir: str, rules: S.SessionRules = S.SessionRules()) -> DataFrame:
+    """Smallest count per word and session with a 30-minute gap; late readings extend and merge open sessions."""
+    return S.update_sessions(readings_of(spark, tables_dir), rules=rules).sessions
+
+
 def labelled_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The job's two outputs as labelled text lines (``count> w : 3``, ``outputTag> w : 3``)."""
     classified = materialize(L.classify(readings_of(spark, tables_dir)))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +24,8 @@ DEFAULT_CONF = {
 }
 # Settings fixed when the SparkContext starts; they only apply to new sessions.
 _STATIC = {"spark.ui.enabled", "spark.ui.showConsoleProgress"}
+# Folders that materialize() made inside the innermost passing_results() block.
+_PASSING: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 
 
 def build_session(master: str | None = None, app_name: str = "eddy",
@@ -78,5 +83,30 @@ def materialize(df):
     """
     spark = df.sparkSession
     path = new_run_dir(spark, "materialized")
+    if (passing := _PASSING.get()) is not None:
+        passing.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written in this run, in whatever store it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def passing_results(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end what :func:`materialize` writes inside this block.
+
+    For jobs that run again and again, such as the micro-batches of a stream: no DataFrame made
+    inside the block may be read after it.
+    """
+    made: list[str] = []
+    token = _PASSING.set(made)
+    try:
+        yield
+    finally:
+        _PASSING.reset(token)
+        for path in made:
+            remove_folder(spark, path)

@@ -18,6 +18,7 @@ from eddy.operators.readings import load_readings, rejected_readings
 from eddy.sources import streams
 from eddy.sources.tables import SCHEMAS
 from eddy.streaming import totals as T
+from eddy.streaming.late_windows import LateWindowsJob
 from eddy.streaming.window_min import WindowMinJob
 
 
@@ -85,17 +86,31 @@ def windowed_minimum(spark: SparkSession, readings_folder: str, out_dir: str,
 
     Reads Parquet drops of ``seq, line`` rows from ``readings_folder``. With
     ``end_of_input`` the input is complete: pending windows are flushed and
-    both outputs are written as labelled text lines to ``<out_dir>/text``.
+    both outputs are written as labelled text lines to ``<out_dir>/text``. Without
+    ``available_now`` the job runs until ``stop()`` is called on its ``query``.
     """
     job = WindowMinJob(spark, out_dir, params)
     lines = streams.table_drops(spark, readings_folder, "reading_lines", max_files_per_trigger)
-    _wait(job.start(lines, f"{out_dir}/_checkpoint", available_now), available_now)
+    job.query = _wait(job.start(lines, f"{out_dir}/_checkpoint", available_now), available_now)
     if available_now and end_of_input:
         job.flush()
         job.write_labelled(f"{out_dir}/text")
     return job
 
 
+def late_windows(job: LateWindowsJob, readings_folder: str, checkpoint: str, available_now: bool = True,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Run a job with late readings over Parquet drops of reading lines; see :mod:`eddy.streaming.late_windows`.
+
+    Lines have ``seq, line``, and ``feed`` if the job reads several feeds. With ``available_now`` the query has
+    processed what is there when this returns, and ``job.windows()`` includes those still open; otherwise it
+    runs until it is stopped.
+    """
+    table = "feed_lines" if job.with_feed else "reading_lines"
+    lines = streams.table_drops(job.spark, readings_folder, table, max_files_per_trigger)
+    return _wait(job.start(lines, checkpoint, available_now), available_now)
+
+
 def range_value_count(spark: SparkSession, cells_path: str, out_dir: str, family: str = "cf",
                       qualifier: str = "key", start: str | None = "1001", stop: str | None = "1006") -> DataFrame:
     """Count each current value of one column over a row-key range; write ``(value,cnt)`` lines.

@@ -53,6 +53,7 @@ class WindowMinJob:
         self.compact_every = compact_every
         self.out = out_dir.rstrip("/")
         self.params = params
+        self.query: StreamingQuery | None = None
         self.table = KeyedTable(spark, f"{self.out}/table", ["word", "window_start"],
                                 ["cnt", "ts_ms", "winner_seq", "n_emissions"])
 

@@ -7,6 +7,7 @@ and are only meant for the small test tables.
 from __future__ import annotations
 
 import re
+from decimal import Decimal
 
 INTEGER = re.compile(r"[+-]?[0-9]+")
 I64_MIN, I64_MAX = -(1 << 63), (1 << 63) - 1
@@ -145,3 +146,25 @@ def sessions(points, gap):
         else:
             out.append([t, t, 1])
     return [(s, e + gap, n) for s, e, n in out]
+
+
+def late_sessions(readings, gap, disorder, allowance):
+    """Sessions and too-late readings, one reading (seq, word, cnt, ts) at a time."""
+    open_or_closed, too_late, top = {}, [], None
+    for seq, word, cnt, ts in readings:
+        def is_closed(last):
+            return top is not None and top - disorder >= last + gap + allowance - 1
+
+        mine = open_or_closed.setdefault(word, [])
+        near = [s for s in mine if not is_closed(s[1]) and s[0] - gap <= ts <= s[1] + gap]
+        if not near and is_closed(ts):
+            too_late.append((seq, word, cnt, ts))
+        else:
+            parts = [*near, (ts, ts, 1, cnt, (cnt, seq, ts))]
+            for s in near:
+                mine.remove(s)
+            mine.append((min(p[0] for p in parts), max(p[1] for p in parts), sum(p[2] for p in parts),
+                         sum(p[3] for p in parts), min(p[4] for p in parts)))
+        top = ts if top is None else max(top, ts)
+    return [(word, first, last, n, Decimal(total), best[0], best[2], best[1])
+            for word, mine in open_or_closed.items() for first, last, n, total, best in mine], too_late
