@@ -19,8 +19,8 @@ from eddy.llm.simhash import simhash_groups
 from eddy.llm.storage import stored
 from eddy.llm.vocabulary import byte_pairs, token_count
 
-# Two random vectors of 1024 components have a cosine of about 0.03.
-CHANCE = 0.03
+# Two random vectors of 4096 components have a cosine of about 0.016; five times that is no chance.
+COMPONENTS, CHANCE = 4096, 0.08
 
 
 def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
@@ -32,9 +32,15 @@ def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that resemble some language more than chance would; texts without a letter go."""
+    """Keep documents that resemble some labelled language more than chance would; texts without a letter go.
+
+    Where no document has a ``lang``, nothing tells languages apart and all documents stay.
+    """
     send_small_batches(spark)
-    found = language_of(F.col("text"), learn_profiles(docs))
+    profiles = learn_profiles(docs, COMPONENTS)
+    if not profiles.languages:
+        return docs
+    found = language_of(F.col("text"), profiles)
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] > CHANCE))
 
 
