@@ -97,11 +97,14 @@ def archived_records(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
     pages = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string").alias("target_uri"),
                          payload.alias("payload"), F.sha2(payload, 256).alias("digest"),
                          F.length(payload).cast("bigint").alias("payload_bytes"))
-    firsts = pages.where(F.col("payload_bytes") >= least_bytes).groupBy("digest") \
-        .agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    revisit = F.coalesce(F.col("first") != F.col("page_id"), F.lit(False))
+    # Decided on ids and digests alone, so that equal payloads never meet in one task.
+    pairs = stored(pages.where(F.col("payload_bytes") >= least_bytes).select("page_id", "digest"))
+    firsts = stored(pairs.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
+                    .where("copies > 1").select("digest", "first"))
+    revisits = stored(pairs.join(firsts, "digest").where("page_id != first").distinct())
+    revisit = F.col("first").isNotNull()
     name = F.lit("urn:page:")
-    return pages.join(firsts, "digest", "left").select(
+    return pages.join(revisits, ["page_id", "digest"], "left").select(
         F.concat(name, "page_id").alias("record_id"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"), "target_uri",
         F.when(revisit, F.concat(name, "first")).alias("refers_to"),

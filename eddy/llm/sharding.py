@@ -30,7 +30,8 @@ def _numbered(rows: DataFrame, within: list[str], block: Column, order: list[str
 def interleaved_shards(docs: DataFrame, shards: int = 8, seed: int = 42) -> DataFrame:
     """Give every document a ``shard`` and a ``slot`` in it, numbered from 0 without gaps.
 
-    Each source is shuffled by ``seed`` and spread evenly from 0 to 1. All documents are then ordered by
+    Each source is shuffled by ``seed`` and spread evenly from 0 to 1, from a start of its own, so that sources
+    with few documents do not meet in one place. All documents are then ordered by
     that fraction and cut into ``shards`` runs whose lengths differ by one at most, so every run has the
     sources in proportion. Documents without a source are a source of their own. Returns ``doc_id``, ``size``
     (UTF-8 bytes of the text plus 1; a null text has none), ``text_crc32`` (of the text's UTF-8 bytes, null
@@ -46,7 +47,8 @@ def interleaved_shards(docs: DataFrame, shards: int = 8, seed: int = 42) -> Data
     width = 2**64 // BLOCKS
     block = F.shiftright("draw", width.bit_length() - 1) + BLOCKS // 2
     rows = _numbered(rows, ["stratum"], block, ["draw", "doc_id", "text_crc32", "size"], "rank")
-    rows = rows.withColumn("fraction", (F.col("rank") + 0.5) / F.col("rank_of"))
+    start = F.pmod(F.xxhash64("stratum"), F.lit(1 << 20)) / (1 << 20)
+    rows = rows.withColumn("fraction", (F.col("rank") + start) / F.col("rank_of"))
     rows = _numbered(rows, [], F.floor(F.col("fraction") * BLOCKS), ["fraction", "stratum"], "place")
     shard = F.expr(f"place * {shards} div place_of")
     first = F.expr(f"(shard * place_of + {shards - 1}) div {shards}")

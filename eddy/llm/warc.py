@@ -42,6 +42,8 @@ _HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_u
 _BRACKETED = ("record_id", "refers_to")
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _BATCH_BYTES = 8 << 20
+# An unwanted payload is passed over in pieces of this size and never held.
+_SKIP_BYTES = 1 << 16
 
 
 def _folder(path: str) -> tuple[fs.FileSystem, str]:
@@ -114,13 +116,17 @@ class WarcReader(DataSourceReader):
                 row[column] = row[column] and row[column].strip("<>")
             row["payload_bytes"] = int(row["payload_bytes"]) if row["payload_bytes"] else None
             row["payload"] = None
-            block = archive.read(int(headers["content-length"]))
-            archive.read(4)
-            if any(row[column] not in values for column, values in self.wanted.items()):
-                continue
-            if self.payload and row["record_type"] != "revisit":
+            length = int(headers["content-length"]) + 4
+            wanted = all(row[column] in values for column, values in self.wanted.items())
+            if wanted and self.payload and row["record_type"] != "revisit":
+                block = archive.read(length)[:-4]
                 is_http = headers.get("content-type", "").startswith("application/http")
                 row["payload"] = block.partition(b"\r\n\r\n")[2] if is_http else block
+            else:
+                while length > 0:
+                    length -= len(archive.read(min(length, _SKIP_BYTES))) or length
+            if not wanted:
+                continue
             yield row
 
 

@@ -4,7 +4,7 @@ import hashlib
 
 import numpy as np
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import EqualTo, GreaterThan
+from pyspark.sql.datasource import EqualTo, GreaterThan, In
 
 from eddy.llm.neighbours import nearest_neighbours
 from eddy.llm.queries import archived_records
@@ -35,6 +35,20 @@ def test_archives_give_every_page_back(spark, scratch):
     assert spark.read.format("warc").option("payload", "false").load(scratch).where("payload is not null").count() == 0
 
 
+def test_rejected_payloads_of_any_length_are_passed_over(spark, scratch):
+    pages = [(1, "u", "a" * 3_000_000), (2, "u", "b" * 200), (2, "u", "b" * 200), (3, "u", "b" * 200), (4, "u", "c" * 70_000)]
+    register(spark)
+    archived_records(spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1)) \
+        .write.format("warc").mode("append").save(scratch)
+    reader = WarcReader(scratch, payload=True)
+    assert not list(reader.pushFilters([In(("record_id",), ("urn:page:2", "urn:page:4"))]))
+    rows = [r for part in reader.partitions() for batch in reader.read(part) for r in batch.to_pylist()]
+    assert sorted((r["record_id"], len(r["payload"])) for r in rows) == [("urn:page:2", 200)] * 2 + [("urn:page:4", 70_000)]
+    records = spark.read.format("warc").load(scratch)
+    assert [r.record_id for r in records.where("record_type = 'revisit'").collect()] == ["urn:page:3"]
+    assert archived_records(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
+
+
 def test_neighbours_are_found_and_ordered(spark):
     rng = np.random.default_rng(5)
     vectors = rng.standard_normal((1500, 8))
