@@ -24,9 +24,6 @@ CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = [*CELL_KEY, "value", "version"]
 LIVE_COLUMNS = [*CELL_KEY, "version", "value", "value_text"]
 
-# Largest scan-request list broadcast in one piece by the multi-range count.
-MAX_BROADCAST_REQUESTS = 100_000
-
 
 def key_range(start: str | None, stop: str | None) -> Column:
     """``start <= row_key < stop`` in byte order; a null or empty bound is open."""
@@ -83,41 +80,68 @@ def range_value_counts(cells: DataFrame, family: str, qualifier: str,
     return scanned.groupBy(F.col("value_text").alias("value")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def multi_range_value_counts(cells: DataFrame, requests: DataFrame,
-                             max_broadcast: int = MAX_BROADCAST_REQUESTS) -> DataFrame:
+_COLUMN = ["family", "qualifier"]
+
+
+def _numbered_bounds(requests: DataFrame) -> DataFrame:
+    """The distinct bounds of all requests for a column in byte order: ``bound``, its ``number`` from 1, and ``bounds`` in all."""
+    bounds = requests.select(*_COLUMN, F.explode(F.array("start_row", "stop_row")).alias("bound")) \
+        .where("bound != ''").distinct()
+    column = Window.partitionBy(*_COLUMN)
+    return bounds.select("*", F.row_number().over(column.orderBy("bound")).alias("number"),
+                         F.count("*").over(column).alias("bounds"))
+
+
+def _last_bounds(live: DataFrame, bounds: DataFrame) -> DataFrame:
+    """``family, qualifier, value_text`` and ``number``, that of the last bound at or below each cell's row key (or 0).
+
+    Cells and bounds are sorted together. Each task looks back over its own range of keys; what
+    the ranges before it end with is a table of one row for each range.
+    """
+    both = live.select(*_COLUMN, "row_key", F.lit(1).alias("is_cell"), "value_text", F.lit(None).alias("bound")) \
+        .unionByName(bounds.select(*_COLUMN, F.col("bound").alias("row_key"), F.lit(0).alias("is_cell"),
+                                   F.lit(None).cast("string").alias("value_text"), F.struct(*_COLUMN, "number").alias("bound")))
+    order = [*_COLUMN, "row_key", "is_cell"]
+    ranges = materialize(both.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    back = Window.partitionBy("range").orderBy(*order)
+    ends = ranges.groupBy("range").agg(F.max("bound").alias("end"))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select("range", F.max("end").over(before).alias("earlier"))
+    found = ranges.withColumn("bound", F.last("bound", ignorenulls=True).over(back)).where("is_cell = 1") \
+        .join(ends, "range").withColumn("bound", F.coalesce("bound", "earlier"))
+    same = (F.col("bound.family") == F.col("family")) & (F.col("bound.qualifier") == F.col("qualifier"))
+    return found.select(*_COLUMN, "value_text", F.when(same, F.col("bound.number")).otherwise(0).alias("number"))
+
+
+def multi_range_value_counts(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Value counts for many ``(range_id, start_row, stop_row, family, qualifier)`` requests.
 
-    Live cells are computed once, restricted to requested columns, and matched
-    to requests on column equality plus the range condition against a
-    broadcast request list, so no request is shuffled together with the cells
-    of a whole column. The list is counted first; beyond ``max_broadcast``
-    requests it is split into chunks of at most that many, each matched by
-    its own broadcast and the results unioned.
+    The bounds of all requests cut a column's row keys into intervals, and each live cell is counted once, in its
+    interval. Intervals are added up in pairs, pairs in fours and so on, so that a request, however long,
+    takes a few of these sums. No cell is compared with a request, and any number of requests runs the same way.
     """
-    n_requests = requests.count()
-    chunks = max(1, -(-n_requests // max_broadcast))
-    req = requests.select(
-        "range_id", F.col("family").alias("r_family"), F.col("qualifier").alias("r_qualifier"),
-        F.nullif(F.col("start_row"), F.lit("")).alias("r_start"),
-        F.nullif(F.col("stop_row"), F.lit("")).alias("r_stop"),
-        F.pmod(F.xxhash64("range_id"), F.lit(chunks)).alias("r_chunk"))
-    wanted = requests.select("family", "qualifier").distinct()
-    live = live_cells(cells.join(wanted, ["family", "qualifier"], "left_semi")
-                      if chunks > 1 else cells.join(F.broadcast(wanted), ["family", "qualifier"], "left_semi"))
-    if chunks > 1:
-        live = materialize(live)
-    parts = []
-    for chunk in range(chunks):
-        part = F.broadcast(req.where(F.col("r_chunk") == chunk))
-        cond = ((live["family"] == part["r_family"]) & (live["qualifier"] == part["r_qualifier"])
-                & (part["r_start"].isNull() | (live["row_key"] >= part["r_start"]))
-                & (part["r_stop"].isNull() | (live["row_key"] < part["r_stop"])))
-        parts.append(live.join(part, cond, "inner").select("range_id", "value_text"))
-    matched = parts[0]
-    for part in parts[1:]:
-        matched = matched.unionByName(part)
-    return (matched.groupBy("range_id", F.col("value_text").alias("value"))
-            .agg(F.count(F.lit(1)).alias("cnt")))
+    live = live_cells(cells.join(requests.select(*_COLUMN).distinct(), _COLUMN, "left_semi"))
+    bounds = materialize(_numbered_bounds(requests))
+    counted = _last_bounds(live, bounds).groupBy(*_COLUMN, "number", "value_text").agg(F.count("*").alias("cnt"))
+    levels = bounds.groupBy(*_COLUMN).agg(F.max("bounds").alias("bounds"))
+    # Level n holds the sums over 2**n neighbouring intervals; there are bounds + 1 intervals.
+    level = F.explode(F.sequence(F.lit(0), F.length(F.bin(F.coalesce("bounds", F.lit(0)) + 1)))).alias("level")
+    sums = counted.join(levels, _COLUMN, "left").select(*_COLUMN, "number", "value_text", "cnt", level) \
+        .groupBy(*_COLUMN, "level", F.expr("shiftright(number, level)").alias("node"), "value_text").agg(F.sum("cnt").alias("cnt"))
+
+    start = bounds.select(*_COLUMN, F.col("bound").alias("start_row"), F.col("number").alias("first"))
+    stop = bounds.select(*_COLUMN, F.col("bound").alias("stop_row"), F.col("number").alias("after"))
+    wanted = requests.join(start, [*_COLUMN, "start_row"], "left").join(stop, [*_COLUMN, "stop_row"], "left") \
+        .join(levels, _COLUMN, "left") \
+        .select("range_id", *_COLUMN, F.coalesce("first", F.lit(0)).alias("first"),
+                F.coalesce("after", F.coalesce("bounds", F.lit(0)) + 1).alias("after"), level) \
+        .withColumn("low", F.expr("shiftright(first + shiftleft(1, level) - 1, level)")) \
+        .withColumn("high", F.expr("shiftright(after, level)")).where("low < high")
+    # An odd start or end has no partner inside the range, so its own sum is taken at this level.
+    node = F.explode(F.filter(F.array(F.when(F.col("low") % 2 == 1, F.col("low")),
+                                      F.when(F.col("high") % 2 == 1, F.col("high") - 1)), lambda n: n.isNotNull()))
+    return wanted.select("range_id", *_COLUMN, "level", node.alias("node")).join(sums, [*_COLUMN, "level", "node"]) \
+        .groupBy("range_id", F.col("value_text").alias("value")).agg(F.sum("cnt").alias("cnt"))
 
 
 def change_feed(cells: DataFrame, since: int) -> DataFrame:

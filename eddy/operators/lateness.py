@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddy.operators.prefix import prefix_aggregate, prefix_aggregates
+from eddy.session import materialize
 
 ON_TIME = "on_time"
 LATE = "late"
@@ -166,39 +167,48 @@ def empty_state(spark) -> DataFrame:
     return spark.createDataFrame([], STATE_SCHEMA)
 
 
-def _closing_seq(classified: DataFrame, window_starts: DataFrame,
-                 params: LatenessParams) -> DataFrame:
-    """For each window start, the first reading after which the watermark passes the window's end.
+def _reduced(classified: DataFrame, params: LatenessParams) -> DataFrame:
+    """What a batch of readings changes: one row per window for its on-time readings, one for each other reading.
 
-    Window ``s`` closes after the first reading ``r`` whose running maximum
-    ``M(r)`` (itself included) reaches ``s + size - 1 + disorder``. ``M`` never
-    decreases, so with ``C(r)``, the largest window start closed by ``M(r)``,
-    the answer is the smallest ``seq`` with ``C(seq) >= s``. Only readings that
-    raise ``C`` can be that reading. The lookup is a suffix minimum over the
-    union of those readings and the queried starts, ordered by start
-    descending; readings sort before queries of the same start.
+    ``cand`` is the smallest reading. For the time when windows close, ``first_low`` and ``first_high`` hold the
+    first ``seq`` whose event time closes windows up to ``closes`` and up to the one after it.
     """
     size = params.window_ms
     reach = size - 1 + params.disorder_ms
 
-    def closed_start(m):
-        x = _dec(m) - reach
-        return (x - F.pmod(x, F.lit(size))).try_cast("bigint")
-
-    m_incl = F.greatest(F.col("max_before"), F.col("ts_ms"))
-    c_now = closed_start(m_incl)
-    c_before = closed_start(F.col("max_before"))
-    advancing = (classified
-                 .where(F.col("max_before").isNull() | (c_now > c_before))
-                 .select((-c_now).alias("key"), F.lit(0).alias("kind"),
-                         F.col("seq").alias("val"), F.lit(None).cast("bigint").alias("start")))
+    def closed_start(time):
+        return window_start((_dec(time) - reach).try_cast("bigint"), size)
+
+    low = closed_start(F.col("window_start"))
+    is_low = closed_start(F.col("ts_ms")).eqNullSafe(low)
+    own_seq = F.when(F.col("status") != ON_TIME, F.col("seq"))
+    return (classified.withColumn("own_seq", own_seq).withColumn("is_low", is_low)
+            .groupBy("word", "window_start", "status", "own_seq")
+            .agg(F.min(_winner()).alias("cand"), F.max("ts_ms").alias("top"),
+                 F.min(F.when(F.col("is_low"), F.col("seq"))).alias("first_low"),
+                 F.min(F.when(~F.col("is_low"), F.col("seq"))).alias("first_high"))
+            .withColumn("closes", low))
+
+
+def _closing_seq(reduced: DataFrame, window_starts: DataFrame, params: LatenessParams) -> DataFrame:
+    """For each window start, the first reading after which the watermark passes the window's end.
+
+    That is the first reading of the batch with an event time of ``start + size - 1 + disorder`` or more. The
+    lookup is a minimum over the firsts of all later windows and the queried starts, ordered by start
+    descending; firsts sort before queries of the same start.
+    """
+    firsts = reduced.select(F.inline(F.array(
+        F.struct(F.col("closes").alias("start"), F.col("first_low").alias("val")),
+        F.struct(F.try_add("closes", F.lit(params.window_ms)).alias("start"), F.col("first_high").alias("val"))))) \
+        .where("start is not null and val is not null").groupBy("start").agg(F.min("val").alias("val")) \
+        .select((-F.col("start")).alias("key"), F.lit(0).alias("kind"), "val", F.lit(None).cast("bigint").alias("start"))
     queries = window_starts.select((-F.col("window_start")).alias("key"), F.lit(1).alias("kind"),
                                    F.lit(None).cast("bigint").alias("val"),
                                    F.col("window_start").alias("start"))
     # Both sides hold at most one row per window start, so the table grows with
     # the time span, not the row count: one level of 2**24 ms blocks (about
     # 4.7 hours) leaves a top level of span / 4.7 h rows.
-    looked_up = prefix_aggregate(advancing.unionByName(queries), "val", "min",
+    looked_up = prefix_aggregate(firsts.unionByName(queries), "val", "min",
                                  ["key", "kind"], out="closing_seq", block_bits=24, levels=1)
     return looked_up.where(F.col("kind") == 1).select(
         F.col("start").alias("window_start"), "closing_seq")
@@ -221,60 +231,47 @@ def window_min_step(classified: DataFrame, state: DataFrame | None,
     ``classified`` comes from :func:`classify` (with the prior batches' maximum
     passed as ``prior_max``); ``state`` is the previous batch's state or None.
     With ``final`` the input is bounded and every still-pending window emits
-    with a null ``emitted_after``. ``prior_max`` is the largest event time of
+    with a null ``emitted_after``. Of the readings only the late ones and one winner for each
+    window are written and read again. ``prior_max`` is the largest event time of
     earlier batches; it keeps the state of a batch without readings.
     """
-    accepted = classified.where(F.col("status") != TOO_LATE)
+    reduced = materialize(_reduced(classified, params))
     if state is None:
         state = empty_state(classified.sparkSession)
-
-    # Late readings emit the running winner of their window: the carried
-    # winner first (its seq comes from an earlier batch), then this batch's
-    # accepted readings in seq order. The running minimum is block-wise, so a
-    # hot word's window is split by seq; a window only takes readings for
-    # size + allowance + disorder of event time, so its seq span is bounded by
-    # that much arrival and one block level leaves a small top level.
-    batch_rows = accepted.select("word", "window_start", "seq", "status", _winner().alias("cand"))
-    state_rows = state.select("word", "window_start", F.col("winner_seq").alias("seq"),
-                              F.lit(None).cast("string").alias("status"),
-                              F.struct(F.col("cnt").alias("cnt"), F.col("winner_seq").alias("seq"),
-                                       F.col("ts_ms").alias("ts_ms")).alias("cand"))
-    candidates = batch_rows.unionByName(state_rows)
-    # Only windows with a late reading in this batch emit revisions.
-    revised = accepted.where(F.col("status") == LATE).select("word", "window_start").distinct()
-    running = prefix_aggregate(candidates.join(revised, ["word", "window_start"], "left_semi"),
-                               "cand", "min", ["seq"], partition_by=["word", "window_start"],
-                               out="best", inclusive=True, levels=1)
-    late = running.where(F.col("status") == LATE).select(
+    carried = state.select("word", "window_start", F.struct(
+        F.col("cnt").alias("cnt"), F.col("winner_seq").alias("seq"), F.col("ts_ms").alias("ts_ms")).alias("cand"), "pending")
+    on_time_now = reduced.where(F.col("status") == ON_TIME).select("word", "window_start", "cand")
+    late_now = reduced.where(F.col("status") == LATE)
+
+    # A late reading emits the winner of its window so far. Carried and on-time readings of a window all come
+    # before its late ones, so their winners start a running minimum over the late readings alone. It is
+    # block-wise, so a hot word's window is split by seq; a window only takes readings for
+    # size + allowance + disorder of event time, so one block level leaves a small top level.
+    earlier = carried.select("word", "window_start", "cand").unionByName(on_time_now)
+    candidates = earlier.select("*", F.col("cand.seq").alias("seq"), F.lit(False).alias("late")).unionByName(
+        late_now.select("word", "window_start", "cand", F.col("own_seq").alias("seq"), F.lit(True).alias("late")))
+    late = prefix_aggregate(candidates, "cand", "min", ["seq"], partition_by=["word", "window_start"],
+                            out="best", inclusive=True, levels=1).where("late").select(
         "word", "window_start", F.lit(LATE).alias("kind"),
         F.col("best.cnt").alias("cnt"), F.col("best.ts_ms").alias("ts_ms"),
         F.col("best.seq").alias("winner_seq"), F.col("seq").alias("emitted_after"))
 
     # On-time results: windows with on-time readings here or pending from before.
-    on_time_now = accepted.where(F.col("status") == ON_TIME) \
-        .groupBy("word", "window_start").agg(F.min(_winner()).alias("cand"))
-    pending_before = state.where(F.col("pending")).select(
-        "word", "window_start",
-        F.struct(F.col("cnt").alias("cnt"), F.col("winner_seq").alias("seq"),
-                 F.col("ts_ms").alias("ts_ms")).alias("cand"))
-    pending = on_time_now.unionByName(pending_before) \
+    pending = on_time_now.unionByName(carried.where("pending").select("word", "window_start", "cand")) \
         .groupBy("word", "window_start").agg(F.min("cand").alias("cand"))
-    closing = _closing_seq(classified, pending.select("window_start").distinct(), params)
-    pending = pending.join(closing, "window_start", "left")
-    closed = pending.where(F.col("closing_seq").isNotNull())
-    if final:
-        closed = pending
+    pending = pending.join(_closing_seq(reduced, pending.select("window_start").distinct(), params), "window_start", "left")
+    closed = pending if final else pending.where(F.col("closing_seq").isNotNull())
     on_time = closed.select(
         "word", "window_start", F.lit(ON_TIME).alias("kind"),
         F.col("cand.cnt").alias("cnt"), F.col("cand.ts_ms").alias("ts_ms"),
         F.col("cand.seq").alias("winner_seq"), F.col("closing_seq").alias("emitted_after"))
 
     emissions = on_time.unionByName(late).select(*EMISSION_COLUMNS)
-    side = late_side_output(classified)
+    side = reduced.where(F.col("status") == TOO_LATE) \
+        .select(F.col("own_seq").alias("seq"), "word", "cand.cnt", "cand.ts_ms")
 
     # State for the next batch: windows that can still accept readings.
-    overall_max = F.coalesce(classified.agg(F.max(F.greatest("max_before", "ts_ms"))).scalar(),
-                             F.lit(prior_max).cast("bigint"))
+    overall_max = F.greatest(reduced.agg(F.max("top")).scalar(), F.lit(prior_max).cast("bigint"))
     still_pending = pending.where(F.col("closing_seq").isNull()).select(
         "word", "window_start", F.lit(True).alias("still_pending"))
     best = candidates.groupBy("word", "window_start").agg(F.min("cand").alias("cand"))

@@ -8,7 +8,8 @@ both written under ``out_dir``:
 
 * ``meta/batch=<id>``: the largest event time seen so far (one row),
 * ``state/batch=<id>``: the current winner of every window that can still
-  accept readings, and whether its on-time result is still pending.
+  accept readings, and whether its on-time result is still pending (states
+  that no batch reads again are deleted).
 
 Batch ``n`` reads the state of the newest earlier batch and writes its own
 state and outputs under ``batch=n`` in overwrite mode, so replaying a batch
@@ -30,7 +31,6 @@ pending window with a null ``emitted_after``.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,10 +38,12 @@ from pyspark.sql.streaming import StreamingQuery
 from eddy.operators import lateness as L
 from eddy.operators.readings import load_readings, rejected_readings
 from eddy.plans.readings import label_lines, upsert_emissions
-from eddy.session import materialize
+from eddy.session import passing_results
+from eddy.streaming.folders import END, BatchFolders
 from eddy.streaming.tables import KeyedTable
 
-FLUSH_BATCH = 1 << 62
+EMISSIONS = ("word string, window_start bigint, kind string, cnt bigint, ts_ms bigint, winner_seq bigint, "
+             "emitted_after bigint")
 
 
 class WindowMinJob:
@@ -53,6 +55,7 @@ class WindowMinJob:
         self.compact_every = compact_every
         self.out = out_dir.rstrip("/")
         self.params = params
+        self.folders = BatchFolders(spark, out_dir)
         self.query: StreamingQuery | None = None
         self.table = KeyedTable(spark, f"{self.out}/table", ["word", "window_start"],
                                 ["cnt", "ts_ms", "winner_seq", "n_emissions"])
@@ -75,30 +78,11 @@ class WindowMinJob:
 
     # Carried state -------------------------------------------------------
 
-    def _previous_batch(self, batch_id: int) -> int | None:
-        """The newest batch before ``batch_id`` that wrote its state.
-
-        Batch ids of a query are consecutive, so ``batch_id - 1`` is tried
-        first; the folder listing is only read when that batch is missing.
-        """
-        if batch_id > 0 and batch_id != FLUSH_BATCH:
-            try:
-                self.spark.read.schema("max_ts bigint").parquet(f"{self.out}/meta/batch={batch_id - 1}")
-                return batch_id - 1
-            except AnalysisException:
-                pass
-        try:
-            meta = self.spark.read.schema("max_ts bigint, batch bigint").parquet(f"{self.out}/meta")
-        except AnalysisException:
-            return None
-        return meta.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-
     def _state_of(self, batch: int | None) -> tuple[int | None, DataFrame | None]:
         if batch is None:
             return None, None
-        max_ts = self.spark.read.parquet(f"{self.out}/meta/batch={batch}").first()["max_ts"]
-        state = self.spark.read.schema(L.STATE_SCHEMA).parquet(f"{self.out}/state/batch={batch}")
-        return max_ts, state
+        return self.folders.one("meta", batch, "max_ts bigint").first()["max_ts"], \
+            self.folders.one("state", batch, L.STATE_SCHEMA)
 
     # One micro-batch -----------------------------------------------------
 
@@ -106,56 +90,46 @@ class WindowMinJob:
         """Run one micro-batch of ``seq, line`` rows."""
         lines = lines.persist()
         try:
-            prior_max, state = self._state_of(self._previous_batch(batch_id))
-            readings = load_readings(lines)
-            classified = materialize(L.classify(readings, self.params, prior_max=prior_max))
-            step = L.window_min_step(classified, state, self.params, final=False, prior_max=prior_max)
-            self._write(step.emissions, "main", batch_id)
-            self._merge_table(self._read_batch("main", batch_id), batch_id)
-            self._write(step.side_output, "side", batch_id)
-            self._write(rejected_readings(lines), "rejected", batch_id)
-            self._write(step.state, "state", batch_id)
-            new_max = classified.agg(F.max("ts_ms")).first()[0]
-            if prior_max is not None and (new_max is None or new_max < prior_max):
-                new_max = prior_max
-            self._write(self.spark.createDataFrame([(new_max,)], "max_ts bigint"), "meta", batch_id)
+            with passing_results(self.spark):
+                prior_max, state = self._state_of(self.folders.last_before(batch_id))
+                readings = load_readings(lines)
+                classified = L.classify(readings, self.params, prior_max=prior_max)
+                step = L.window_min_step(classified, state, self.params, final=False, prior_max=prior_max)
+                self.folders.write(step.emissions, "main", batch_id)
+                self._merge_table(self.folders.one("main", batch_id, EMISSIONS), batch_id)
+                self.folders.write(step.side_output, "side", batch_id)
+                self.folders.write(rejected_readings(lines), "rejected", batch_id)
+                self.folders.write(step.state, "state", batch_id)
+                new_max = readings.agg(F.max("ts_ms")).first()[0]
+                if prior_max is not None and (new_max is None or new_max < prior_max):
+                    new_max = prior_max
+                self.folders.write(self.spark.createDataFrame([(new_max,)], "max_ts bigint"), "meta", batch_id)
+                # A batch that runs again reads the state of the one before it.
+                self.folders.forget("state", batch_id - 1)
         finally:
             lines.unpersist()
 
-    def _write(self, df: DataFrame, kind: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.out}/{kind}/batch={batch_id}")
-
-    def _read_batch(self, kind: str, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.out}/{kind}/batch={batch_id}")
-
     def flush(self) -> None:
         """End of a bounded input: emit every still-pending window once, with no ``emitted_after``."""
-        _, state = self._state_of(self._previous_batch(FLUSH_BATCH))
+        _, state = self._state_of(self.folders.last_before(END))
         if state is None:
             return
         pending = state.where(F.col("pending")).select(
             "word", "window_start", F.lit(L.ON_TIME).alias("kind"), "cnt", "ts_ms", "winner_seq",
             F.lit(None).cast("bigint").alias("emitted_after"))
-        self._write(pending, "main", FLUSH_BATCH)
-        self._merge_table(self._read_batch("main", FLUSH_BATCH), FLUSH_BATCH)
+        self.folders.write(pending, "main", END)
+        self._merge_table(self.folders.one("main", END, EMISSIONS), END)
 
     # Results -------------------------------------------------------------
 
-    def _read(self, kind: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema + ", batch bigint").parquet(f"{self.out}/{kind}").drop("batch")
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-
     def emissions(self) -> DataFrame:
-        return self._read("main", "word string, window_start bigint, kind string, cnt bigint, "
-                                  "ts_ms bigint, winner_seq bigint, emitted_after bigint")
+        return self.folders.all("main", EMISSIONS)
 
     def side_output(self) -> DataFrame:
-        return self._read("side", "seq bigint, word string, cnt bigint, ts_ms bigint")
+        return self.folders.all("side", "seq bigint, word string, cnt bigint, ts_ms bigint")
 
     def rejected(self) -> DataFrame:
-        return self._read("rejected", "seq bigint, line string, reason string")
+        return self.folders.all("rejected", "seq bigint, line string, reason string")
 
     def upsert_table(self) -> DataFrame:
         """Per window, the last emission and the number of emissions (the merged table)."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -221,9 +224,18 @@ def test_topic_counts_to_cells_round_trip(spark, tiny_dir):
     assert got == want
 
 
-def test_multi_range_in_broadcast_chunks(spark, odd_dir):
-    cells = read_table(spark, odd_dir, "cells")
-    requests = read_table(spark, odd_dir, "scan_ranges")
-    whole = C.multi_range_value_counts(cells, requests)
-    chunked = C.multi_range_value_counts(cells, requests, max_broadcast=5)
-    assert sorted(map(tuple, chunked.collect())) == sorted(map(tuple, whole.collect()))
+def test_many_nested_ranges_equal_one_by_one(spark):
+    rng = random.Random(3)
+    keys = ["", "1", "10", "1001", "1001 ", "é", "z", *(str(rng.randint(0, 9999)) for _ in range(60))]
+    cells = [(k, "cf", q, rng.choice([b"a", b"b", b""]), 1) for k in set(keys) for q in ("key", "Key")]
+    requests = [(i, rng.choice([None, "", *keys]), rng.choice([None, "", *keys]), "cf", rng.choice(["key", "Key", "none"]))
+                for i in range(300)]
+    expected = Counter()
+    for i, start, stop, family, qualifier in requests:
+        for key, f, q, value, _ in cells:
+            if (f, q) == (family, qualifier) and key.encode() >= (start or "").encode() \
+                    and (not stop or key.encode() < stop.encode()):
+                expected[i, value.decode()] += 1
+    found = C.multi_range_value_counts(
+        spark.createDataFrame(cells, SCHEMAS["cells"]), spark.createDataFrame(requests, SCHEMAS["scan_ranges"]))
+    assert {(r.range_id, r.value): r.cnt for r in found.collect()} == dict(expected)
