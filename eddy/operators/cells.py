@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.codec import be8_to_long
 from eddy.functions.text import decode_utf8, is_valid_utf8
+from eddy.operators.prefix import prefix_aggregate
 from eddy.session import materialize
 
 CELL_KEY = ["row_key", "family", "qualifier"]
@@ -144,6 +145,21 @@ def multi_range_value_counts(cells: DataFrame, requests: DataFrame) -> DataFrame
         .groupBy("range_id", F.col("value_text").alias("value")).agg(F.sum("cnt").alias("cnt"))
 
 
+def cell_history(cells: DataFrame) -> DataFrame:
+    """Every value a cell has had: ``valid_from`` and ``valid_to`` (exclusive; null while current) and ``value``.
+
+    Versions that repeat the bytes before them prolong a period; a delete ends it. What came before a version
+    and what ends its period are found block by block, so a cell written very often is not sorted in one task.
+    """
+    versions = cells.groupBy(*CELL_KEY, "version") \
+        .agg(F.max(F.struct(F.col("value").isNull().alias("deleted"), F.col("value").alias("value"))).alias("now"))
+    versions = prefix_aggregate(versions, F.struct("version", "now"), "max", ["version"], CELL_KEY, out="before")
+    changes = versions.where(~F.col("before.now.value").eqNullSafe(F.col("now.value"))) \
+        .select(*CELL_KEY, F.col("version").alias("valid_from"), "now.value", (-F.col("version")).alias("back"))
+    return prefix_aggregate(changes, "valid_from", "min", ["back"], CELL_KEY, out="valid_to") \
+        .where("value is not null").select(*CELL_KEY, "valid_from", "valid_to", "value")
+
+
 def change_feed(cells: DataFrame, since: int) -> DataFrame:
     """The cells whose live value differs from what it was at version ``since``.
 

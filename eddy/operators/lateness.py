@@ -298,6 +298,20 @@ def window_min_by(readings: DataFrame, size_ms: int = 15_000) -> DataFrame:
                     "n_readings"))
 
 
+def backfill_changes(stored: DataFrame, too_late: DataFrame, window_ms: int = DEFAULT_PARAMS.window_ms) -> DataFrame:
+    """Windows of a ``stored`` windowed minimum that readings from its side output add or change.
+
+    ``change`` is ``insert`` or ``update``; ``n_added`` counts all readings of the window in ``too_late``. Once
+    the changes are applied, the same readings change nothing more.
+    """
+    added = window_min_by(too_late, window_ms).select(
+        "word", "window_start", F.struct("cnt", "winner_seq", "ts_ms").alias("new"), F.col("n_readings").alias("n_added"))
+    old = stored.select("word", "window_start", F.struct("cnt", "winner_seq", "ts_ms").alias("old"))
+    return added.join(old, ["word", "window_start"], "left").where("old is null or new < old").select(
+        "word", "window_start", F.when(F.col("old").isNull(), "insert").otherwise("update").alias("change"),
+        F.col("old.cnt").alias("old_cnt"), "new.cnt", "new.ts_ms", "new.winner_seq", "n_added")
+
+
 def accepted_min_by(classified: DataFrame) -> DataFrame:
     """Per word and tumbling window, the smallest count among the readings that were not too late.
 

@@ -99,6 +99,11 @@ def upsert_and_range_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.range_value_counts(combined, FAMILY, QUALIFIER, START_ROW, STOP_ROW)
 
 
+def cell_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value each cell has had, with the span of versions in which it was current."""
+    return C.cell_history(_cells(spark, tables_dir))
+
+
 def cell_change_feed(spark: SparkSession, tables_dir: str, since: int = 1772411400000) -> DataFrame:
     """What to insert, update or delete in a copy of the table that was made at version ``since``."""
     return C.change_feed(read_table(spark, tables_dir, "cells"), since)

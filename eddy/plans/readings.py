@@ -85,6 +85,12 @@ def window_min_upsert_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_emissions(stream_window_min_by(spark, tables_dir))
 
 
+def window_min_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the too-late readings add to the stored per-window table, or change in it."""
+    step = L.window_min_step(L.classify(readings_of(spark, tables_dir)), None, final=True)
+    return L.backfill_changes(upsert_emissions(step.emissions), step.side_output)
+
+
 def upsert_emissions(emissions: DataFrame) -> DataFrame:
     """Collapse emissions to the last one per (word, window_start).
 

@@ -120,6 +120,19 @@ class WindowMinJob:
         self.folders.write(pending, "main", END)
         self._merge_table(self.folders.one("main", END, EMISSIONS), END)
 
+    def backfill(self) -> None:
+        """Bring the too-late readings of a finished input back into the per-window table, in one upsert.
+
+        Windows that only such readings have count no emissions. Running it again changes nothing.
+        """
+        stored = self.table.read(before=END + 1)
+        if stored is None:
+            return
+        emitted = stored.select("word", "window_start", "n_emissions")
+        changes = L.backfill_changes(stored, self.side_output(), self.params.window_ms) \
+            .join(emitted, ["word", "window_start"], "left").fillna(0, ["n_emissions"])
+        self.table.upsert(changes, END + 1)
+
     # Results -------------------------------------------------------------
 
     def emissions(self) -> DataFrame:
