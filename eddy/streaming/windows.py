@@ -33,7 +33,7 @@ def _start_panes(stream: DataFrame, rows_of: Callable[[DataFrame], DataFrame], s
     def write(batch: DataFrame, batch_id: int) -> None:
         panes = rows_of(batch).groupBy("word", W.floor_to(F.col("t"), step).alias("pane")) \
             .agg(F.min("t").alias("first"), F.max("t").alias("last"), *aggs)
-        panes.drop("pane").write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        panes.drop("pane").withColumn("step", F.lit(step)).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
@@ -63,9 +63,13 @@ def start_token_panes(files: DataFrame, out_dir: str, checkpoint: str, step_us:
 _MERGED = {"n": F.sum, "s": F.sum, "w": F.min}
 
 
-def _panes(spark: SparkSession, out_dir: str) -> tuple[DataFrame, list[Column]]:
-    """All panes written so far, and the aggregates that combine them."""
+def _panes(spark: SparkSession, out_dir: str, *lengths: int) -> tuple[DataFrame, list[Column]]:
+    """All panes written so far, and the aggregates that combine them; their length must divide ``lengths``."""
     panes = spark.read.parquet(out_dir).drop("batch")
+    for row in panes.select("step").distinct().collect():
+        if any(length % row["step"] for length in lengths):
+            raise ValueError(f"panes of {row['step']} do not divide {lengths}")
+    panes = panes.drop("step")
     return panes, [merge(c).alias(c) for c, merge in _MERGED.items() if c in panes.columns]
 
 
@@ -82,11 +86,11 @@ def sliding_windows(spark: SparkSession, out_dir: str, size: int, slide: int) ->
 
     Times are in the unit of the panes: milliseconds for readings, microseconds for tokens.
     """
-    panes, merged = _panes(spark, out_dir)
+    panes, merged = _panes(spark, out_dir, size, slide)
     return _named(W.sliding(panes, ["word"], "first", size, slide, merged, merged))
 
 
 def session_windows(spark: SparkSession, out_dir: str, gap: int) -> DataFrame:
     """Every session of a word: rows at most ``gap`` apart, in the unit of the panes."""
-    panes, merged = _panes(spark, out_dir)
+    panes, merged = _panes(spark, out_dir, gap)
     return _named(W.sessions(panes, ["word"], "first", gap, merged, merged, last_col="last"))
