@@ -24,6 +24,12 @@ def compacted_view(messages: DataFrame) -> DataFrame:
                     F.col("m.value").alias("value"), F.col("m.timestamp").alias("timestamp")))
 
 
+def current_texts(messages: DataFrame) -> DataFrame:
+    """``value`` of every text that still stands: the latest of each key, and all that were sent without a key."""
+    keyless = messages.where(F.col("key").isNull() & F.col("value").isNotNull())
+    return compacted_view(messages).select("value").unionByName(keyless.select("value"))
+
+
 def partition_stats(messages: DataFrame) -> DataFrame:
     """Per partition: volume, offset range, tombstones, keyless messages and time range."""
     return messages.groupBy("partition").agg(

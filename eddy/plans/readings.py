@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eddy.operators import late_sessions as S
 from eddy.operators import lateness as L
+from eddy.operators import matches as M
 from eddy.operators import windows as W
 from eddy.operators.prefix import prefix_aggregate
 from eddy.operators.ranking import top_k_per_group
@@ -120,6 +121,11 @@ def multi_feed_window_min(spark: SparkSession, tables_dir: str, feeds: Sequence[
     return L.accepted_min_by(L.classify_feeds(_load(lines, keep=["feed"]), feeds, params))
 
 
+def feed_matches(spark: SparkSession, tables_dir: str, distance_ms: int = 15_000) -> DataFrame:
+    """Each reading with those of the same word that other feeds sent for nearly the same time."""
+    return M.feed_matches(_load(read_table(spark, tables_dir, "feed_lines"), keep=["feed"]), distance_ms)
+
+
 def stream_sliding_min_by(spark: SparkSession, tables_dir: str, disorder_ms: int = 3_000,
                           allowance_ms: int = 30_000) -> DataFrame:
     """Smallest count per word and 5-minute window every 10 s; a late reading counts in the windows still open."""
@@ -460,3 +466,14 @@ SELECT word, start AS window_start, count(*) AS n, sum(cnt)::DECIMAL(38,0) AS su
        arg_min(cnt, (cnt, seq)) AS cnt, arg_min(ts_ms, (cnt, seq)) AS ts_ms, arg_min(seq, (cnt, seq)) AS winner_seq
 FROM windows WHERE watermark IS NULL OR watermark < start + 329999 GROUP BY word, start
 """
+
+FEED_MATCHES_SQL = _PARSED_SQL.replace("reading_lines", "feed_lines") + """,
+readings AS (
+  SELECT p.seq, feed, word, cnt, ts_ms FROM parsed p JOIN feed_lines l ON p.seq = l.seq WHERE reason IS NULL)
+SELECT a.seq, a.feed, a.word, a.cnt, a.ts_ms, count(b.seq) AS n_matches,
+       arg_min(b.seq, (abs(a.ts_ms - b.ts_ms), b.seq)) AS match_seq,
+       arg_min(b.cnt, (abs(a.ts_ms - b.ts_ms), b.seq)) AS match_cnt
+FROM readings a LEFT JOIN readings b
+  ON a.word = b.word AND a.feed <> b.feed AND b.ts_ms BETWEEN a.ts_ms - 15000 AND a.ts_ms + 15000
+GROUP BY a.seq, a.feed, a.word, a.cnt, a.ts_ms
+"""

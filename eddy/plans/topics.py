@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.functions.text import decode_utf8
 from eddy.operators import text as T
 from eddy.operators import topics as K
 from eddy.operators import upserts as U
@@ -44,6 +45,12 @@ def topic_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.token_counts(_topic_tokens(spark, tables_dir))
 
 
+def topic_live_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count of every token in the topic's current texts: replaced and removed messages no longer count."""
+    texts = K.current_texts(_messages(spark, tables_dir)).select(decode_utf8("value").alias("line"))
+    return T.token_counts(T.line_tokens(texts))
+
+
 def reading_topic_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each reading, how often and when last its word had occurred in the topic by the reading's time."""
     tokens = _topic_tokens(spark, tables_dir).select(F.col("token").alias("word"), "timestamp")

@@ -19,6 +19,8 @@ from eddy.sources import streams
 from eddy.sources.tables import SCHEMAS
 from eddy.streaming import totals as T
 from eddy.streaming.late_windows import LateWindowsJob
+from eddy.streaming.live_counts import LiveWordCountJob
+from eddy.streaming.matches import FeedMatchesJob
 from eddy.streaming.window_min import WindowMinJob
 
 
@@ -111,6 +113,30 @@ def late_windows(job: LateWindowsJob, readings_folder: str, checkpoint: str, ava
     return _wait(job.start(lines, checkpoint, available_now), available_now)
 
 
+def match_feeds(spark: SparkSession, readings_folder: str, out_dir: str, distance_ms: int = 15_000,
+                available_now: bool = True, max_files_per_trigger: int | None = None) -> FeedMatchesJob:
+    """Match readings of several feeds that lie at most ``distance_ms`` apart; set those without a match apart.
+
+    Reads Parquet drops of ``seq, feed, line`` rows. Without ``available_now`` the job runs until ``stop()`` is
+    called on its ``query``. An output folder belongs to one distance.
+    """
+    job = FeedMatchesJob(spark, out_dir, distance_ms)
+    lines = streams.table_drops(spark, readings_folder, "feed_lines", max_files_per_trigger)
+    job.query = _wait(job.start(lines, f"{out_dir}/_checkpoint", available_now), available_now)
+    return job
+
+
+def live_word_count(spark: SparkSession, messages: DataFrame, out_dir: str,
+                    available_now: bool = True) -> LiveWordCountJob:
+    """Count the words of a topic's current texts (``messages`` is a stream in the Kafka layout).
+
+    Without ``available_now`` the job runs until ``stop()`` is called on its ``query``.
+    """
+    job = LiveWordCountJob(spark, out_dir)
+    job.query = _wait(job.start(messages, f"{out_dir}/_checkpoint", available_now), available_now)
+    return job
+
+
 def range_value_count(spark: SparkSession, cells_path: str, out_dir: str, family: str = "cf",
                       qualifier: str = "key", start: str | None = "1001", stop: str | None = "1006") -> DataFrame:
     """Count each current value of one column over a row-key range; write ``(value,cnt)`` lines.

@@ -27,6 +27,7 @@ CASES = [
     (readings.reading_running_sum, readings.READING_RUNNING_SUM_SQL),
     (readings.hourly_top_words, readings.HOURLY_TOP_WORDS_SQL),
     (readings.multi_feed_window_min, readings.MULTI_FEED_WINDOW_MIN_SQL),
+    (readings.feed_matches, readings.FEED_MATCHES_SQL),
     (readings.stream_sliding_min_by, readings.STREAM_SLIDING_MIN_BY_SQL),
     (cells.cell_change_feed, cells.CELL_CHANGE_FEED_SQL),
     (topics.topic_partition_stats, topics.TOPIC_PARTITION_STATS_SQL),
