@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.text import body_lines, decode_utf8, is_valid_utf8, tokens
 from eddy.operators.prefix import prefix_aggregate
+from eddy.session import materialize
 
 
 def file_lines(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -46,12 +47,30 @@ def running_token_counts(tokens_df: DataFrame, order_by: Sequence[str],
     return out
 
 
-def running_file_counts(tokens_df: DataFrame) -> DataFrame:
+def with_lines_before(files: DataFrame) -> DataFrame:
+    """Add ``lines_before``: a number of lines that the files with smaller ids have at most.
+
+    So ``lines_before + line_no`` rises through all lines of all files, with a gap of at most one
+    line for each file, and blocks of it hold equally much whether files are many or large.
+    """
+    text = F.col("body").cast("string")
+    most = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
+    sizes = materialize(files.groupBy("file_id").agg(F.coalesce(F.max(most), F.lit(0)).cast("bigint").alias("lines")))
+    before = prefix_aggregate(sizes, "lines", "sum", ["file_id"], out="lines_before")
+    return files.join(before.select("file_id", F.coalesce("lines_before", F.lit(0)).alias("lines_before")), "file_id")
+
+
+def running_file_counts(files: DataFrame, block_bits: int = 16) -> DataFrame:
     """After every token of landed files, that token's count so far: by file, then line, then position.
 
-    A word that every file holds is split into blocks of 256 consecutive file ids.
+    A word that every line holds is split into blocks of ``2**block_bits`` consecutive lines, which
+    may be those of many files or a part of one.
     """
-    return running_token_counts(tokens_df, ["file_id", "line_no", "pos"], block_bits=8)
+    lines = file_lines(with_lines_before(files), keep=["lines_before"])
+    found = line_tokens(lines.withColumn("place", F.col("lines_before") + F.col("line_no")),
+                        keep=["file_id", "line_no", "place"])
+    return running_token_counts(found, ["place", "pos"], block_bits=block_bits) \
+        .select("file_id", "line_no", "pos", "word", "cnt")
 
 
 def topic_lines(messages: DataFrame) -> DataFrame:

@@ -54,8 +54,7 @@ def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After every token in arrival order, that token's count so far."""
-    out = T.running_file_counts(tokens_of(spark, tables_dir))
-    return out.select("file_id", "line_no", "pos", "word", "cnt")
+    return T.running_file_counts(_files(spark, tables_dir))
 
 
 def file_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from eddy.operators.cells import apply_changes, change_feed, live_cells
-from eddy.operators.text import running_file_counts
+from eddy.operators.text import file_lines, running_file_counts, with_lines_before
 from eddy.plans import topics
 
 
@@ -41,11 +42,25 @@ def test_changes_bring_a_copy_up_to_date(spark, odd_dir):
     assert values(apply_changes(once, changes)) == values(once)
 
 
-def test_running_counts_go_on_from_file_to_file(spark):
-    tokens = [(f, line, pos, "a" if pos else "b") for f in (1, 2, 2**21, 2**40) for line in (1, 2) for pos in (0, 1, 2)]
-    got = running_file_counts(spark.createDataFrame(tokens, "file_id bigint, line_no int, pos int, token string"))
+@pytest.mark.parametrize("block_bits", [1, 16])
+def test_running_counts_go_on_from_file_to_file(spark, block_bits):
+    """Few lines in many files and many lines in one, cut into blocks that end inside files."""
+    texts = {1: "b a a\nb a a\n", 2: "", 3: "\n", 2**21: "b a a\n" * 50 + "b", 2**40: "b a a"}
+    files = [(f, bytearray(text.encode())) for f, text in texts.items()] + [(5, None)]
+    got = running_file_counts(spark.createDataFrame(files, "file_id bigint, body binary"), block_bits)
     seen, want = defaultdict(int), []
-    for f, line, pos, word in tokens:
-        seen[word] += 1
-        want.append((f, line, pos, word, seen[word]))
-    assert sorted(tuple(r) for r in got.select("file_id", "line_no", "pos", "word", "cnt").collect()) == want
+    for f, text in texts.items():
+        for line_no, line in enumerate(text.splitlines(), 1):
+            for pos, word in enumerate(line.split(" ")):
+                seen[word] += 1
+                want.append((f, line_no, pos, word, seen[word]))
+    assert sorted(map(tuple, got.collect())) == want
+
+
+def test_places_of_lines_rise_without_wide_gaps(spark):
+    """So a block of places holds a bounded number of lines, also within one large file."""
+    files = spark.createDataFrame([(7, bytearray(b"a\n" * 9000)), (9, bytearray(b"a"))], "file_id bigint, body binary")
+    places = [r[0] for r in file_lines(with_lines_before(files), keep=["lines_before"])
+              .selectExpr("lines_before + line_no AS place").orderBy("file_id", "line_no").collect()]
+    assert len(places) == 9001
+    assert {b - a for a, b in zip(places, places[1:])} <= {1, 2}
