@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddy.llm.batches import whole_groups
+from eddy.llm.storage import stored
 
 SIDE_NOTE = "side 0: compare with every row of the cell; sides 1 and 2: compare with the other side only"
 
@@ -23,9 +24,13 @@ def in_cells(rows: DataFrame, key: str, item: str, block_rows: int = 4096) -> Da
 
     Rows that are alone with their key are left out; a null key meets nothing.
     ``item`` tells the rows of a key apart and decides their block.
+
+    The sizes of the keys are written first. Joined as a stored table they leave Spark free to split a
+    key that holds much of all rows between tasks, which it can't where a join goes on from an aggregate.
     """
     shared = rows.groupBy(key).agg(F.count("*").alias("__rows")).where("__rows > 1") \
         .select(key, F.ceil(F.col("__rows") / block_rows).cast("int").alias("__blocks"))
+    shared = stored(shared)
     own = F.pmod(F.xxhash64(item), F.col("__blocks")).cast("int")
     dealt = rows.join(shared, key).withColumn("__own", own) \
         .withColumn("__other", F.explode(F.sequence(F.lit(0), F.col("__blocks") - 1)))
