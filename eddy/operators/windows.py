@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eddy.session import spread
+
 
 def floor_to(t: Column, step: int) -> Column:
     """The multiple of ``step`` at or below ``t`` (integral ``t``); null below the 64-bit range."""
@@ -47,9 +49,9 @@ def sliding(df: DataFrame, keys: Sequence[str], time_col: str, size: int, slide:
         raise ValueError("window size must be a multiple of the slide")
     per_window = size // slide
     panes = df.groupBy(*keys, floor_to(F.col(time_col), slide).alias("__pane")).agg(*pane_aggs)
-    spread = (panes.withColumn("__k", F.explode(F.sequence(F.lit(0), F.lit(per_window - 1))))
-              .withColumn("window_start", F.try_subtract(F.col("__pane"), F.col("__k").cast("bigint") * slide)))
-    return (spread.groupBy(*keys, "window_start").agg(*window_aggs)
+    dealt = (spread(panes, *keys, "__pane").withColumn("__k", F.explode(F.sequence(F.lit(0), F.lit(per_window - 1))))
+             .withColumn("window_start", F.try_subtract(F.col("__pane"), F.col("__k").cast("bigint") * slide)))
+    return (dealt.groupBy(*keys, "window_start").agg(*window_aggs)
             .withColumn("window_end", F.try_add(F.col("window_start"), F.lit(size))))
 
 
