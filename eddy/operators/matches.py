@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from eddy.session import spread
+
 MATCH_COLUMNS = ["seq", "feed", "word", "cnt", "ts_ms", "n_matches", "match_seq", "match_cnt"]
 
 
@@ -73,7 +75,7 @@ def feed_matches(readings: DataFrame, distance_ms: int = 15_000) -> DataFrame:
     group = Window.partitionBy("word", "slot")
     same_time = Window.partitionBy("word", "slot", "at")
     reading = F.struct("own.seq", "own.cnt", "feed")
-    dealt = (dealt.withColumn("n_all", _near_count(group))
+    dealt = (spread(dealt, "word", "slot").withColumn("n_all", _near_count(group))
              .withColumn("best", F.min(reading).over(same_time))
              .withColumn("second", F.min(F.when(~F.col("best.feed").eqNullSafe(F.col("feed")), reading)).over(same_time))
              .withColumn("alone", F.when(F.col("second").isNull(), F.struct("feed"))))
