sliding_word_count: aggregate windows that hold the same panes once

Symptom: Sliding windows spilled to disk and shuffled far more than they read, because every pane was copied into all 30 windows that hold it before the copies were shuffled and summed.
Evidence: On 36 MB of landed files, 5.9 M panes became 149 M rows in a second shuffle; the run shuffled 1488 MB and spilled 2217 MB, half while writing those rows and half while reading them.
Fix: Panes are dealt by word and stretch of time, so all panes of a window meet in one task. Neighbouring windows with the same panes are summed as one run and listed one by one only in the output.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3596 -> 1523 s, shuffle 13.04 -> 2.02 GB, spill 8.44 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 147 -> 28 s, peak JVM execution memory of a task 3657 -> 638 MB; at 6 GB of input CPU 13791 -> 6690 s, shuffle 60.89 -> 8.34 GB, spill 35.54 -> 3.03 GB, read 2.13 -> 2.13 GB, longest task 93 -> 76 s, peak JVM execution memory of a task 1879 -> 839 MB; with hot keys, at 1 GB of input CPU 3553 -> 1614 s, shuffle 13.04 -> 2.02 GB, spill 8.50 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 143 -> 25 s, peak JVM execution memory of a task 3657 -> 638 MB.

@@ -1,10 +1,11 @@
 """Event-time windows: tumbling, sliding and session, over integer or timestamp time.
 
 Sliding windows are computed from panes: rows are first aggregated per
-(key, slide-sized pane), then each pane is added to the ``size / slide``
-windows that contain it. The fan-out is applied to partial aggregates rather
-than to raw rows, so a 5-minute window sliding every 10 seconds costs one
-aggregation of the input plus a 30-fold expansion of a much smaller table.
+(key, slide-sized pane). Neighbouring windows often hold the same panes, so
+each run of such windows is aggregated once and listed window by window only
+in the output. A key has at most two runs per pane, however many windows a
+pane is in. Panes are dealt by key and stretch of time, so a hot key is spread
+over many tasks; a pane whose windows start in two stretches goes to both.
 
 Sessions are computed from gap-sized buckets: all rows of one key within one
 bucket ``[k * gap, (k + 1) * gap)`` are less than a gap apart and therefore in
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 
 from eddy.session import spread
 
+# Length of the stretches of time by which panes are dealt, in windows: one pane in so many goes to two of them.
+STRETCH_WINDOWS = 8
+
 
 def floor_to(t: Column, step: int) -> Column:
     """The multiple of ``step`` at or below ``t`` (integral ``t``); null below the 64-bit range."""
@@ -37,6 +41,19 @@ def tumbling(df: DataFrame, keys: Sequence[str], time_col: str, size: int,
             .withColumn("window_end", F.try_add(F.col("window_start"), F.lit(size))))
 
 
+def _changes(size: int, slide: int, stretch: int) -> Column:
+    """Where, among the windows that hold a pane, the first one starts and the panes held change; then the end.
+
+    Reads the pane's place ``__at`` in its stretch of time and ``__near``, the places of all panes that share
+    a window with it. An earlier pane is in none of the windows that start after it; a later one is in those
+    that start less than ``size`` before it.
+    """
+    at = F.col("__at")
+    end = F.least(at + slide, F.lit(stretch))
+    changes = F.transform("__near", lambda p: F.greatest(F.when(p < at, p + slide).otherwise(p - (size - slide)), F.lit(0)))
+    return F.sort_array(F.array_distinct(F.array_append(F.filter(changes, lambda c: c < end), end)))
+
+
 def sliding(df: DataFrame, keys: Sequence[str], time_col: str, size: int, slide: int,
             pane_aggs: Sequence[Column], window_aggs: Sequence[Column]) -> DataFrame:
     """Aggregate per key and sliding window of ``size`` every ``slide`` (``size % slide == 0``).
@@ -47,11 +64,28 @@ def sliding(df: DataFrame, keys: Sequence[str], time_col: str, size: int, slide:
     """
     if size % slide:
         raise ValueError("window size must be a multiple of the slide")
-    per_window = size // slide
-    panes = df.groupBy(*keys, floor_to(F.col(time_col), slide).alias("__pane")).agg(*pane_aggs)
-    dealt = (spread(panes, *keys, "__pane").withColumn("__k", F.explode(F.sequence(F.lit(0), F.lit(per_window - 1))))
-             .withColumn("window_start", F.try_subtract(F.col("__pane"), F.col("__k").cast("bigint") * slide)))
-    return (dealt.groupBy(*keys, "window_start").agg(*window_aggs)
+    stretch = STRETCH_WINDOWS * size
+    pane = F.col("__pane")
+    panes = df.groupBy(*keys, floor_to(F.col(time_col), slide).cast("bigint").alias("__pane")).agg(*pane_aggs)
+    stretches = F.array_distinct(F.array(floor_to(F.try_subtract(pane, F.lit(size - slide)), stretch),
+                                         floor_to(pane, stretch)))
+    dealt = spread(panes.withColumn("__stretch", F.explode(stretches)), *keys, "__stretch") \
+        .withColumn("__at", pane - F.col("__stretch"))
+    near = Window.partitionBy(*keys, "__stretch").orderBy("__at").rangeBetween(slide - size, size - slide)
+    changing = dealt.withColumn("__near", F.collect_list("__at").over(near)) \
+        .withColumn("__changes", _changes(size, slide, stretch))
+    begin = F.col("__stretch")
+    runs = F.transform(F.slice("__changes", 2, size // slide), lambda c, i: F.struct(
+        (begin + F.get("__changes", i)).alias("__from"), (begin + (c - slide)).alias("__to")))
+    # Windows without a time, or at the lower end of the 64-bit range, are in no stretch: each is a run of its own.
+    starts = F.transform(F.sequence(F.lit(0), F.lit(size // slide - 1)),
+                         lambda k: F.try_subtract(pane, k.cast("bigint") * slide))
+    single = F.transform(F.filter(starts, lambda s: floor_to(s, stretch).isNull()),
+                         lambda s: F.struct(s.alias("__from"), s.alias("__to")))
+    combined = (changing.select("*", F.inline(F.when(begin.isNull(), single).otherwise(runs)))
+                .groupBy(*keys, "__stretch", "__from", "__to").agg(*window_aggs))
+    listed = F.explode_outer(F.sequence("__from", "__to", F.lit(slide).cast("bigint"))).alias("window_start")
+    return (combined.select(*keys, listed, *combined.columns[len(keys) + 3:])
             .withColumn("window_end", F.try_add(F.col("window_start"), F.lit(size))))
 
 

@@ -38,3 +38,35 @@ def test_sessions_and_sliding_match_brute_force(spark, rows):
             if start <= t < start + SIZE:
                 want_w[(key, start)] = want_w.get((key, start), 0) + 1
     assert got_w == want_w
+
+
+def _all_windows(rows):
+    """Rows and panes of every window; windows without a start that fits into 64 bits are one."""
+    counts, panes = {}, {}
+    for key, t in rows:
+        pane = None if t is None or t - t % SLIDE < -2**63 else t - t % SLIDE
+        for k in range(SIZE // SLIDE):
+            start = None if pane is None or pane - k * SLIDE < -2**63 else pane - k * SLIDE
+            counts[key, start] = counts.get((key, start), 0) + 1
+            panes.setdefault((key, start), set()).add((pane, k))
+    return {w: (counts[w], len(panes[w])) for w in counts}
+
+
+def test_sliding_windows_of_missing_and_extreme_times_and_long_runs(spark):
+    ends = [-2**63, -2**63 + 9, -2**63 + 57, -2**63 + 431, 2**63 - 1, 2**63 - 30]
+    times = [None, None, *ends, *range(-900, 900, 7), *range(0, 5000, 130), 40, 40, 90]
+    rows = [(key, t) for key in ("a", "", None) for t in times]
+    out = W.sliding(spark.createDataFrame(rows, "k string, t bigint"), ["k"], "t", SIZE, SLIDE,
+                    [F.count(F.lit(1)).alias("n")], [F.sum("n").alias("n"), F.count(F.lit(1)).alias("panes")])
+    got = [((r.k, r.window_start), (r.n, r.panes)) for r in out.collect()]
+    assert len(got) == len(dict(got))
+    assert dict(got) == _all_windows(rows)
+
+
+def test_sliding_windows_are_listed_after_the_last_shuffle(spark):
+    df = spark.range(100).selectExpr("id % 3 AS k", "id * 40 AS t")
+    out = W.sliding(df, ["k"], "t", SIZE, SLIDE, [F.count(F.lit(1)).alias("n")], [F.sum("n").alias("n")])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    dealt_by = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(dealt_by) == 2
+    assert not [line for line in dealt_by if "window_start" in line]
