@@ -1,8 +1,8 @@
 """How often a word had occurred by a given time: a point-in-time lookup without a range join.
 
-Occurrences and questions are first reduced to one row per word and millisecond. A
-running count over those rows answers every question, and the answers are joined
-back by word and time. Rows that ask for a hot word are therefore never gathered.
+Occurrences and questions are first reduced, in one shuffle, to one row each per word and
+millisecond. A running count over those rows answers every question, and only the answers
+are joined back by word and time. Rows that ask for a hot word are therefore never gathered.
 """
 
 from __future__ import annotations
@@ -21,12 +21,15 @@ def with_occurrences(readings: DataFrame, tokens: DataFrame) -> DataFrame:
     """
     us = F.unix_micros("timestamp")
     # The first whole millisecond at or after the occurrence.
-    seen = tokens.groupBy("word", (-F.floor(-us / F.lit(1000).cast("decimal(4,0)"))).cast("bigint").alias("ts_ms")) \
-        .agg(F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("last"))
-    asked = readings.select("word", "ts_ms", F.lit(None).cast("bigint").alias("n"),
-                            F.lit(None).cast("timestamp").alias("last")).distinct()
-    moments = seen.unionByName(asked).groupBy("word", "ts_ms").agg(F.sum("n").alias("n"), F.max("last").alias("last"))
-    known = prefix_aggregates(moments, {"n_seen": ("sum", "n"), "last_seen": ("max", "last")}, ["ts_ms"],
-                              partition_by=["word"], inclusive=True)
-    return readings.join(known.where("n_seen > 0").select("word", "ts_ms", "n_seen", "last_seen"),
+    seen = tokens.select("word", (-F.floor(-us / F.lit(1000).cast("decimal(4,0)"))).cast("bigint").alias("ts_ms"),
+                         F.lit(False).alias("asked"), F.lit(1).cast("bigint").alias("n"), F.col("timestamp").alias("last"))
+    asked = readings.select("word", "ts_ms", F.lit(True).alias("asked"), F.lit(None).cast("bigint").alias("n"),
+                            F.lit(None).cast("timestamp").alias("last"))
+    moments = seen.unionByName(asked).groupBy("word", "ts_ms", "asked") \
+        .agg(F.sum("n").alias("n"), F.max("last").alias("last"))
+    # Questions come after the occurrences of their millisecond. A year has some 30,000 blocks of time, so
+    # one level of them is enough.
+    known = prefix_aggregates(moments, {"n_seen": ("sum", "n"), "last_seen": ("max", "last")}, ["ts_ms", "asked"],
+                              partition_by=["word"], levels=1)
+    return readings.join(known.where("asked AND n_seen > 0").select("word", "ts_ms", "n_seen", "last_seen"),
                          ["word", "ts_ms"], "left").withColumn("n_seen", F.coalesce("n_seen", F.lit(0)))

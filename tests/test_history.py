@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eddy.operators.cells import apply_changes, change_feed, live_cells
+from eddy.operators.history import with_occurrences
 from eddy.operators.text import file_lines, running_file_counts, with_lines_before
 from eddy.plans import topics
 
@@ -28,6 +29,23 @@ def test_history_matches_a_search_in_sorted_times(spark, odd_dir, tiny_dir):
             assert (r.n_seen, r.last) == (n, times[r.word][n - 1] if n else None), r
 
 
+def test_history_of_missing_words_and_times_in_few_shuffles(spark):
+    tokens = spark.sql("""SELECT word, timestamp_micros(us) AS timestamp FROM VALUES ('a', 1000), ('a', 1000), ('a', 1001),
+                          ('a', -1), ('', 5000), (NULL, 0), ('b', NULL), ('a', 4000000000000) AS t(word, us)""")
+    rows = [(1, "a", 1), (2, "a", 1), (3, "a", 2), (4, "a", -1), (5, "", 5), (6, None, 9), (7, "b", 9), (8, "a", None),
+            (9, "A", 9), (10, "a", 2**63 - 1), (11, "a", -2**63), (12, "a", 0)]
+    out = with_occurrences(spark.createDataFrame(rows, "seq int, word string, ts_ms bigint"), tokens)
+    got = {r.seq: (r.n_seen, r.us) for r in out.select("seq", "n_seen", F.unix_micros("last_seen").alias("us")).collect()}
+    assert got == {1: (3, 1000), 2: (3, 1000), 3: (4, 1001), 4: (0, None), 5: (1, 5000), 6: (0, None), 7: (1, None),
+                   8: (0, None), 9: (0, None), 10: (5, 4000000000000), 11: (0, None), 12: (1, -1)}
+
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    # The occurrences are shuffled to be counted and to be summed up; the rest are answers, questions and totals of blocks.
+    assert len([line for line in plan.splitlines() if " Exchange hashpartitioning" in line and "Reused" not in line]) <= 7
+    assert "ReusedExchange" in plan
+
+
 def test_changes_bring_a_copy_up_to_date(spark, odd_dir):
     cells = spark.read.parquet(f"{odd_dir}/cells.parquet")
     since = cells.agg(F.expr("percentile(version, 0.5)").cast("bigint")).first()[0]
