running_sum: count tokens where their lines are, and shuffle lines instead of tokens

Symptom: The count after every token shuffled about twelve times the size of the landed files.
Evidence: On 36 MB of files the run shuffled 443 MB, of which 246 MB were 12.8 M tokens dealt by word with their places; file bodies were shuffled twice. A word in many lines made uneven tasks.
Fix: Lines are dealt in blocks and split into tokens there. A word's count in earlier blocks is put ahead of its tokens in the block, so no join is needed, and the bodies' shuffle is reused. Blocks are four times smaller and go to twice as many partitions, which keeps tasks small.
Effect: at 1 GB of input CPU 1249 -> 935 s, shuffle 4.79 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.72 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 373 -> 362 MB; at 6 GB of input CPU 6061 -> 5957 s, shuffle 28.22 -> 16.46 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 4.31 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 539 -> 740 MB; with hot keys, at 1 GB of input CPU 1225 -> 1175 s, shuffle 4.79 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.72 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 373 -> 362 MB.

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions.text import body_lines, decode_utf8, is_valid_utf8, tokens
 from eddy.operators.prefix import prefix_aggregate
-from eddy.session import materialize
+from eddy.session import materialize, spread
 
 
 def file_lines(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -35,15 +35,18 @@ def token_counts(tokens_df: DataFrame, token_col: str = "token") -> DataFrame:
 
 
 def running_token_counts(tokens_df: DataFrame, order_by: Sequence[str],
-                         token_col: str = "token", block_bits: int = 20) -> DataFrame:
+                         token_col: str = "token", block_bits: int = 20, within: Sequence[str] = (),
+                         n: Column | None = None) -> DataFrame:
     """After every token, that token's count so far in ``order_by`` order (this one included).
 
     A hierarchical prefix sum per token (see :mod:`eddy.operators.prefix`), so
-    the most frequent token is spread over many tasks.
+    the most frequent token is spread over many tasks. With columns ``within``, whose groups must
+    be small, tokens are counted in each group alone. A row stands for ``n`` tokens (default 1).
     """
     df = tokens_df.withColumn("word", F.col(token_col))
-    out = prefix_aggregate(df, F.lit(1).cast("bigint"), "sum", order_by, partition_by=["word"],
-                           out="cnt", inclusive=True, block_bits=block_bits)
+    out = prefix_aggregate(df, F.lit(1).cast("bigint") if n is None else n, "sum", order_by,
+                           partition_by=["word", *within], out="cnt", inclusive=True, block_bits=block_bits,
+                           levels=0 if within else 2)
     return out
 
 
@@ -60,17 +63,25 @@ def with_lines_before(files: DataFrame) -> DataFrame:
     return files.join(before.select("file_id", F.coalesce("lines_before", F.lit(0)).alias("lines_before")), "file_id")
 
 
-def running_file_counts(files: DataFrame, block_bits: int = 16) -> DataFrame:
+def running_file_counts(files: DataFrame, block_bits: int = 14) -> DataFrame:
     """After every token of landed files, that token's count so far: by file, then line, then position.
 
-    A word that every line holds is split into blocks of ``2**block_bits`` consecutive lines, which
-    may be those of many files or a part of one.
+    Lines are dealt to tasks in blocks of ``2**block_bits`` consecutive ones, which may be those of many
+    files or a part of one, and their tokens are counted there. So tokens are not shuffled, and a word that
+    every line holds is spread like any other. Its count in earlier blocks goes ahead of the block's tokens.
     """
-    lines = file_lines(with_lines_before(files), keep=["lines_before"])
-    found = line_tokens(lines.withColumn("place", F.col("lines_before") + F.col("line_no")),
-                        keep=["file_id", "line_no", "place"])
-    return running_token_counts(found, ["place", "pos"], block_bits=block_bits) \
-        .select("file_id", "line_no", "pos", "word", "cnt")
+    place = F.col("lines_before") + F.col("line_no")
+    lines = file_lines(with_lines_before(files), keep=["lines_before"]) \
+        .select("file_id", "line_no", "line", F.shiftright(place, block_bits).alias("block"))
+    in_blocks = line_tokens(lines, keep=["block"]).groupBy("block", "token").agg(F.count(F.lit(1)).alias("n"))
+    earlier = prefix_aggregate(in_blocks, "n", "sum", ["block"], partition_by=["token"], out="earlier", levels=0) \
+        .where("earlier > 0").select("block", "token", F.col("earlier").alias("n"))
+    found = line_tokens(spread(lines, "block", times=2), keep=["file_id", "line_no", "block"]) \
+        .withColumn("n", F.lit(1).cast("bigint"))
+    both = found.unionByName(spread(earlier, "block", times=2), allowMissingColumns=True)
+    # Rows without a file, the counts of earlier blocks, are first in ascending order.
+    return running_token_counts(both, ["file_id", "line_no", "pos"], within=["block"], n=F.col("n")) \
+        .where(F.col("file_id").isNotNull()).select("file_id", "line_no", "pos", "word", "cnt")
 
 
 def topic_lines(messages: DataFrame) -> DataFrame:

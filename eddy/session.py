@@ -89,13 +89,14 @@ def materialize(df):
     return spark.read.schema(df.schema).parquet(path)
 
 
-def spread(df, *columns):
+def spread(df, *columns, times: int = 1):
     """Shuffle ``df`` by ``columns`` into as many partitions as the session's setting says.
 
     Spark merges partitions that look small. Where the next step multiplies the rows or sorts them several
     times, the merged ones would need many times their size in memory; a given number is left as it is.
+    Where all rows of a key are a large piece, more partitions (``times`` as many) keep the largest small.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return df.repartition(times * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:

@@ -75,6 +75,25 @@ def test_running_counts_go_on_from_file_to_file(spark, block_bits):
     assert sorted(map(tuple, got.collect())) == want
 
 
+@pytest.mark.parametrize("block_bits", [1, 16])
+def test_running_counts_of_repeated_and_missing_files(spark, block_bits):
+    texts = [(1, "a a"), (1, "a a"), (None, "a"), (3, "a  b"), (-2, "a\n\n\na"), (4, None)]
+    files = [(f, None if text is None else bytearray(text.encode())) for f, text in texts]
+    got = running_file_counts(spark.createDataFrame(files, "file_id bigint, body binary"), block_bits)
+    assert sorted(map(tuple, got.collect())) == [
+        (-2, 1, 0, "a", 1), (-2, 2, 0, "", 1), (-2, 3, 0, "", 2), (-2, 4, 0, "a", 2),
+        (1, 1, 0, "a", 3), (1, 1, 0, "a", 4), (1, 1, 1, "a", 5), (1, 1, 1, "a", 6),
+        (3, 1, 0, "a", 7), (3, 1, 1, "", 3), (3, 1, 2, "b", 1)]
+
+
+def test_running_counts_shuffle_lines_and_not_tokens(spark):
+    files = spark.createDataFrame([(1, bytearray(b"a b"))], "file_id bigint, body binary")
+    plan = running_file_counts(files)._jdf.queryExecution().executedPlan().toString()
+    last = next(line for line in plan.splitlines() if "Exchange" in line)
+    assert "hashpartitioning(block" in last
+    assert "Join" not in plan.partition(last)[0]
+
+
 def test_places_of_lines_rise_without_wide_gaps(spark):
     """So a block of places holds a bounded number of lines, also within one large file."""
     files = spark.createDataFrame([(7, bytearray(b"a\n" * 9000)), (9, bytearray(b"a"))], "file_id bigint, body binary")
